@@ -93,6 +93,17 @@ def parse_raw(raw: DataFrame) -> DataFrame:
     )
 
 
+def _missing_raw() -> Column:
+    """Step 6's test on raw text, in the JVM: the name is a null token or blank, or score or year do not parse.
+
+    Stripping, NFC and the name rewrites never turn a non-blank name blank,
+    so this equals the test on parsed rows and lets Python see only kept rows.
+    """
+    name = F.col("school_name")
+    return (name.isNull() | name.isin(*("nan", "None", "")) | (trim_unicode(name) == "")
+            | parse_score(F.col("admission_score")).isNull() | parse_year(F.col("year")).isNull())
+
+
 def _missing(df: DataFrame) -> Column:
     """Rows lacking school, score or year after parsing."""
     return F.col("school_name").isNull() | F.col("score_value").isNull() | F.col("year").isNull()
@@ -115,8 +126,7 @@ def clean_cutoffs(raw: DataFrame, keep_order: bool = False) -> DataFrame:
     the eleven text columns. With ``keep_order`` the ``ingest_id`` of each kept
     row is returned too.
     """
-    parsed = parse_raw(raw)
-    parsed = _fill_defaults(parsed.filter(~_missing(parsed)))
+    parsed = _fill_defaults(parse_raw(raw.filter(~_missing_raw())))
     rest = [c for c in parsed.columns if c not in SERIES_YEAR_KEYS and c != "ingest_id"]
     first = (parsed.groupBy(*SERIES_YEAR_KEYS)
              .agg(F.min(F.struct("ingest_id", *rest)).alias("r"))
