@@ -352,3 +352,158 @@ def page_status(pages: DataFrame, elements: DataFrame, tables: DataFrame, rows:
               .otherwise("schema_error"))
     return j.select("page_id", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
                     status.alias("status"))
+
+
+def _table_rows(elements: DataFrame, tables: DataFrame, fields: list[str]) -> DataFrame:
+    """Data rows of the chosen tables, one column per detected field (cell text), plus the first link."""
+    cells = (elements.filter((F.col("element") == "cell") & (F.col("row_index") > 0))
+             .join(tables.select("page_id", "table_index", "columns"), ["page_id", "table_index"]))
+    aggs = [F.max(F.when(F.col("col_index") == F.col("columns")[f], F.col("text"))).alias(f) for f in fields]
+    aggs += [F.max(F.when(F.col("col_index") == F.col("columns")["university"], F.col("href"))).alias("href"),
+             F.count(F.lit(1)).alias("n_cells")]
+    return cells.groupBy("page_id", "table_index", "row_index").agg(*aggs)
+
+
+def extract_school_index(elements: DataFrame, tables: DataFrame, min_score: float = 0.75) -> DataFrame:
+    """Listing rows (ordinal, name, code, province, detail URL) and a status row per listing page.
+
+    Header rows, rows of fewer than two cells and nameless rows are skipped;
+    a listing page without a usable table gets status 'schema_error'.
+    """
+    ok = tables.filter((F.col("kind") == "school_index") & (F.col("score") >= min_score)
+                       & F.array_contains(F.map_keys("columns"), "university"))
+    rows = _table_rows(elements, ok, ["ordinal", "university", "university_code", "province"])
+    rows = rows.filter((F.col("n_cells") >= 2) & F.col("university").isNotNull()
+                       & ~F.lower(F.col("university")).isin("tên trường", "trường"))
+    out = rows.select("page_id", F.col("ordinal").try_cast("int").alias("source_stt"),
+                      F.col("university").alias("university_name_raw"),
+                      F.col("university_code").alias("university_code_raw"),
+                      F.col("province").alias("province_raw"),
+                      F.when(F.col("href").startswith("/"), F.concat(F.lit(BASE_URL), F.col("href")))
+                      .otherwise(F.col("href")).alias("detail_url"),
+                      F.lit("parsed").alias("status"))
+    listing = elements.filter(F.col("element") == "heading").select("page_id").distinct()
+    bad = (listing.join(ok.select("page_id"), "page_id", "left_anti")
+           .join(tables.filter(F.col("kind") == "cutoff_detail").select("page_id"), "page_id", "left_anti"))
+    errors = bad.select("page_id", F.lit(None).cast("int").alias("source_stt"),
+                        *[F.lit(None).cast("string").alias(c) for c in
+                          ["university_name_raw", "university_code_raw", "province_raw", "detail_url"]],
+                        F.lit("schema_error").alias("status"))
+    return out.unionByName(errors)
+
+
+GROUP_CODE = r"[A-D]\d{2}"
+
+
+def extract_positional_cutoffs(elements: DataFrame, default_year: int = 2025, default_group: str = "A00",
+                               quota: int | None = None) -> DataFrame:
+    """First table of each page read positionally: cell 0 major, 1 groups, 2 score.
+
+    Rows whose score is not a number in [10, 30] (adverts, headers) are
+    dropped; one row per subject-group code found (``default_group`` when
+    none). The year comes from the first h3 naming one, else ``default_year``.
+    """
+    first_table = (elements.filter(F.col("element") == "cell").groupBy("page_id")
+                   .agg(F.min("table_index").alias("table_index")))
+    cells = elements.filter((F.col("element") == "cell") & (F.col("row_index") > 0)) \
+        .join(first_table, ["page_id", "table_index"])
+    rows = cells.groupBy("page_id", "row_index").agg(
+        *[F.max(F.when(F.col("col_index") == i, F.col("text"))).alias(f"c{i}") for i in range(3)])
+    score = F.regexp_replace(F.col("c2"), ",", ".").try_cast("double")
+    rows = rows.withColumn("score", score).filter(F.col("score").between(10, 30))
+    codes = F.regexp_extract_all(F.upper(F.coalesce(F.col("c1"), F.lit(""))), F.lit(f"({GROUP_CODE})"), 1)
+    rows = rows.withColumn("groups", F.when(F.size(codes) > 0, codes).otherwise(F.array(F.lit(default_group))))
+    years = (elements.filter((F.col("element") == "heading") & (F.col("tag") == "h3"))
+             .select("page_id", "position", F.regexp_extract("text", r"(20\d{2})", 1).alias("y"))
+             .filter(F.col("y") != "").groupBy("page_id").agg(F.min_by("y", "position").cast("int").alias("year")))
+    out = rows.join(years, "page_id", "left").select(
+        "page_id", F.col("row_index").alias("source_row"), F.col("c0").alias("major_name"),
+        F.explode("groups").alias("subject_group"), F.col("score").alias("admission_score"),
+        F.coalesce("year", F.lit(default_year)).alias("year"), F.lit(quota).cast("int").alias("quota"))
+    return out
+
+
+def extract_yearly_sections(elements: DataFrame, spark) -> DataFrame:
+    """Pair each h2/h3 heading naming a year 2020-2025 with the next table before another heading.
+
+    Columns are assigned by keyword (the last matching header wins), only the
+    first subject group is kept, and scores must lie in [10, 30].
+    """
+    heads = (elements.filter((F.col("element") == "heading") & F.col("tag").isin("h2", "h3"))
+             .select("page_id", F.col("position").alias("h_pos"),
+                     F.regexp_extract("text", r"(202[0-5])", 1).alias("y")))
+    nxt = heads.withColumn("h_next", F.lead("h_pos").over(Window.partitionBy("page_id").orderBy("h_pos")))
+    starts = (elements.filter(F.col("element") == "cell").groupBy("page_id", "table_index")
+              .agg(F.min("position").alias("t_pos")))
+    pair = (nxt.filter(F.col("y") != "").join(starts, "page_id")
+            .filter((F.col("t_pos") > F.col("h_pos")) & (F.col("h_next").isNull() | (F.col("t_pos") < F.col("h_next"))))
+            .groupBy("page_id", "h_pos", "y").agg(F.min("table_index").alias("table_index")))
+    keywords = {"major": ["ngành"], "group": ["tổ hợp", "khối"], "score": ["điểm"]}
+    heads_cells = elements.filter((F.col("element") == "cell") & (F.col("row_index") == 0)) \
+        .select("page_id", "table_index", "col_index", F.lower("text").alias("h"))
+    cols = heads_cells.groupBy("page_id", "table_index").agg(*[
+        F.max(F.when(sum((F.coalesce(F.col("h").contains(k), F.lit(False))).cast("int") for k in kws) > 0,
+                     F.col("col_index"))).alias(f) for f, kws in keywords.items()])
+    cells = elements.filter((F.col("element") == "cell") & (F.col("row_index") > 0)) \
+        .join(pair, ["page_id", "table_index"]).join(cols, ["page_id", "table_index"])
+    rows = cells.groupBy("page_id", "table_index", "y", "row_index").agg(*[
+        F.max(F.when(F.col("col_index") == F.col(f), F.col("text_without_view" if f == "major" else "text")))
+        .alias(f"v_{f}") for f in keywords])
+    score = F.regexp_replace("v_score", ",", ".").try_cast("double")
+    group = F.regexp_extract(F.upper(F.coalesce("v_group", F.lit(""))), r"([A-Z]\d{2})", 1)
+    return (rows.select("page_id", F.col("y").cast("int").alias("year"), F.col("v_major").alias("major_name"),
+                        F.when(group != "", group).alias("subject_group"), score.alias("admission_score"))
+            .filter(F.col("major_name").isNotNull() & F.col("admission_score").between(10, 30)))
+
+
+# Header keywords of the generic cutoff-table extractor, in field order.
+TABLE_KEYWORDS: list[tuple[str, list[str]]] = [
+    ("school_name", ["trường", "tên trường"]),
+    ("school_code", ["mã trường"]),
+    ("major_name", ["ngành", "tên ngành"]),
+    ("major_code", ["mã ngành"]),
+    ("subject_group", ["tổ hợp", "khối"]),
+    ("admission_score", ["điểm chuẩn", "điểm"]),
+    ("quota", ["chỉ tiêu"]),
+]
+
+
+def extract_cutoff_tables(elements: DataFrame) -> DataFrame:
+    """Cutoff rows from every table with school and score columns.
+
+    Headers are assigned left to right: each takes the first field not yet
+    taken whose keyword it contains. Rows need a school and a valid score
+    (the scrape-time rules: a number in [0, 30]).
+    """
+    heads = (elements.filter((F.col("element") == "cell") & (F.col("row_index") == 0))
+             .groupBy("page_id", "table_index")
+             .agg(F.array_sort(F.collect_list(F.struct("col_index", F.lower("text").alias("h")))).alias("hs")))
+    init = F.create_map().cast("map<string,int>")
+
+    def assign(acc, h):
+        choice = None
+        for field, kws in TABLE_KEYWORDS:
+            hit = F.lit(False)
+            for kw in kws:
+                hit = hit | F.coalesce(h["h"].contains(kw), F.lit(False))
+            cond = hit & ~F.array_contains(F.map_keys(acc), field)
+            choice = F.when(cond, F.lit(field)) if choice is None else choice.when(cond, F.lit(field))
+        return F.when(choice.isNull(), acc).otherwise(
+            F.map_concat(acc, F.create_map(choice, h["col_index"])))
+
+    cols = heads.select("page_id", "table_index", F.aggregate("hs", init, assign).alias("columns"))
+    cols = cols.filter(F.array_contains(F.map_keys("columns"), "school_name")
+                       & F.array_contains(F.map_keys("columns"), "admission_score"))
+    cells = elements.filter((F.col("element") == "cell") & (F.col("row_index") > 0)) \
+        .join(cols, ["page_id", "table_index"])
+    fields = [f for f, _ in TABLE_KEYWORDS]
+    rows = cells.groupBy("page_id", "table_index", "row_index").agg(*[
+        F.max(F.when(F.col("col_index") == F.col("columns")[f], F.col("text"))).alias(f) for f in fields])
+    score = F.regexp_extract(F.regexp_replace("admission_score", ",", "."), r"\d+\.?\d*", 0)
+    value = F.when(score != "", score.try_cast("double"))
+    ok = F.col("school_name").isNotNull() & ~F.coalesce(F.col("admission_score").startswith("-"), F.lit(False)) \
+        & value.between(0, 30)
+    return rows.filter(ok).select("page_id", "table_index", "row_index", *fields[:-2],
+                                  value.alias("admission_score"),
+                                  F.regexp_extract(F.regexp_replace(F.coalesce("quota", F.lit("")), r"\.", ""), r"\d+", 0)
+                                  .try_cast("int").alias("quota"))

@@ -105,3 +105,8 @@ def run_validate_cutoffs(spark, d):
 
 def run_dataset_profile(spark, d):
     return Q.dataset_profile(processed_rows(spark, d))
+
+
+def run_build_school_directory(spark, d):
+    from admitlens.operators.directory import build_school_directory
+    return build_school_directory(clean_rows(spark, d, keep_order=True))

@@ -76,3 +76,20 @@ def run_crawl_pages_to_cutoffs(spark: SparkSession, d: str) -> DataFrame:
                        "university_code_raw", F.lit(None).cast("string").alias("province_raw"))
     cut = rows.withColumn("university_raw_id", F.col("page_id").cast("string"))
     return S.export_rows(S.normalize_cutoffs(cut, unis))
+
+
+def run_extract_school_index(spark, d):
+    el = registered_elements(spark, d)
+    return Pg.extract_school_index(el, Pg.detect_tables(el, spark))
+
+
+def run_extract_positional_cutoffs(spark, d):
+    return Pg.extract_positional_cutoffs(registered_elements(spark, d))
+
+
+def run_extract_yearly_sections(spark, d):
+    return Pg.extract_yearly_sections(registered_elements(spark, d), spark)
+
+
+def run_extract_cutoff_tables(spark, d):
+    return Pg.extract_cutoff_tables(registered_elements(spark, d))
