@@ -50,3 +50,58 @@ def test_code_split(spark):
     c, n = S.split_code(F.col("t"), S.UNIVERSITY_CODE)
     got = [tuple(r) for r in df.select(c, n).collect()]
     assert got == [("QHI", "Đại học Công nghệ"), (None, "Đại học X"), (None, None)]
+
+
+def _pages(spark, rows):
+    return spark.createDataFrame(rows, "page_id long, html string")
+
+
+def test_school_index_and_schema_error(spark):
+    # Made-up listing fragment: ordinal, code, name (linked) and province; a second page has no table.
+    listing = ("<h2>Danh sách trường</h2><table><tr><th>STT</th><th>Mã trường</th><th>Tên trường</th>"
+               "<th>Tỉnh/Thành phố</th></tr><tr><td>1</td><td>QHI</td>"
+               "<td><a href='/diem-chuan/dai-hoc-cong-nghe-QHI.html'>Đại học Công nghệ</a></td>"
+               "<td>Hà Nội</td></tr></table>")
+    empty = "<h2>Danh sách trường</h2><p>Đang cập nhật</p>"
+    pages = _pages(spark, [(1, listing), (2, empty)])
+    el = Pg.explode_pages(pages)
+    out = {r.page_id: r for r in Pg.extract_school_index(el, Pg.detect_tables(el, spark)).collect()}
+    assert out[1].university_code_raw == "QHI" and out[1].province_raw == "Hà Nội"
+    assert out[1].detail_url == "https://diemchuan.example/diem-chuan/dai-hoc-cong-nghe-QHI.html"
+    assert out[1].status == "parsed" and out[2].status == "schema_error"
+
+
+def test_pagination_links(spark):
+    html = ("<a href='/diem-chuan-dai-hoc-nam-2024-page1'>2</a>"
+            "<a href='https://diemchuan.example/diem-chuan-dai-hoc-nam-2024-page2?utm_source=x'>3</a>"
+            "<a href='https://other.example/x-page3'>x</a>")
+    pages = spark.createDataFrame([(1, "https://diemchuan.example/diem-chuan-dai-hoc-nam-2024", html)],
+                                  "page_id long, url string, html string")
+    got = sorted(r[0] for r in Pg.pagination_frontier(Pg.explode_pages(pages), pages).collect())
+    assert got == ["https://diemchuan.example/diem-chuan-dai-hoc-nam-2024-page1",
+                   "https://diemchuan.example/diem-chuan-dai-hoc-nam-2024-page2"]
+
+
+def test_broken_markup_does_not_fail(spark):
+    # Made-up broken markup: unclosed cells, a nested table and a script holding table text.
+    html = ("<script>var t='<table><tr><td>x';</script><table><tr><th>Ngành</th><th>Điểm chuẩn</th>"
+            "<tr><td>Luật<td>25,5<td><table><tr><td>inner</td></tr></table></table>")
+    el = Pg.explode_pages(_pages(spark, [(1, html), (2, None), (3, "")]))
+    cells = [r.text for r in el.filter("element = 'cell'").orderBy("position").collect()]
+    assert "Luật" in cells and "25,5" in cells and "inner" in cells and "x" not in cells
+
+
+def test_register_and_archive_are_idempotent(spark):
+    from pyspark.sql import functions as F
+    # Made-up fetches: two of one URL, a fragment and an error body.
+    rows = [(1, "u1", 2024, "2025-01-02 00:00:00", "<!DOCTYPE html><html>a</html>"),
+            (2, "u1", 2024, "2025-01-01 00:00:00", "  <html>b</html>"),
+            (3, "u2", 2024, "2025-01-01 00:00:00", "<div>fragment</div>"),
+            (4, "u3", None, "2025-01-01 00:00:00", '{"error": 500}')]
+    pages = spark.createDataFrame(rows, "page_id long, url string, year int, fetched_at string, html string") \
+        .withColumn("fetched_at", F.col("fetched_at").cast("timestamp"))
+    reg = Pg.register_pages(pages)
+    assert [r.page_id for r in reg.collect()] == [2]
+    assert Pg.register_pages(pages, reg).count() == 0
+    arch = Pg.archive_rows(pages)
+    assert arch.count() == 4 and Pg.archive_rows(pages, arch).count() == 0
