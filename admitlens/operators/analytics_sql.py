@@ -6,7 +6,8 @@ Tests compare each Spark job with its statement here, over the same tables.
 from __future__ import annotations
 
 from admitlens.functions import rules
-from admitlens.operators.cutoffs_sql import CLEAN_CUTOFFS_SQL, PROCESSED_CUTOFFS_SQL, half_away
+from admitlens.operators.cutoffs_sql import (CLEAN_CUTOFFS_SQL, PARSED_CUTOFFS_SQL, PROCESSED_CUTOFFS_SQL,
+                                             half_away)
 from admitlens.operators.reports_sql import REPORT_ROWS_SQL
 
 
@@ -194,3 +195,75 @@ MAJOR_GROUPS_SQL = f"""
 WITH c AS ({CLEAN_CUTOFFS_SQL})
 SELECT DISTINCT major_name, {" ".join(["CASE"] + [f"WHEN contains(lower(major_name), '{kw}') THEN '{label}'" for kw, label in rules.flatten(rules.MAJOR_GROUP_KEYWORDS)] + ["ELSE 'Khác' END"])} AS major_group
 FROM c WHERE major_name IS NOT NULL"""
+
+CLEANING_REPORT_SQL = f"""
+WITH s AS (
+  SELECT ingest_id, school_name, major_name, subject_group, year, score_value,
+         school_name IS NULL OR score_value IS NULL OR year IS NULL AS missing
+  FROM ({PARSED_CUTOFFS_SQL})),
+f AS (SELECT *, row_number() OVER (PARTITION BY school_name, major_name, coalesce(subject_group, 'Không xác định'), year
+                                   ORDER BY ingest_id) AS rn
+      FROM s WHERE NOT missing)
+SELECT (SELECT count(*) FROM s) AS rows_in, (SELECT count(*) FROM s WHERE missing) AS missing_required,
+       (SELECT count(*) FROM f WHERE rn > 1) AS duplicates,
+       (SELECT count(*) FROM f WHERE rn = 1 AND NOT (score_value BETWEEN 0 AND 30 AND year BETWEEN 2000 AND 2030)) AS out_of_range,
+       (SELECT count(*) FROM f WHERE rn = 1 AND score_value BETWEEN 0 AND 30 AND year BETWEEN 2000 AND 2030) AS rows_out,
+       CASE WHEN (SELECT count(*) FROM s) > 0 THEN CAST({half_away(
+           '(SELECT count(*) FROM f WHERE rn = 1 AND score_value BETWEEN 0 AND 30 AND year BETWEEN 2000 AND 2030) * 10000',
+           '(SELECT count(*) FROM s)')} AS DOUBLE) / 100 END AS retained_pct"""
+
+ASSIGN_MAJOR_CODES_SQL = f"""
+WITH c AS ({CLEAN_CUTOFFS_SQL.replace('SELECT school_code, school_name, major_code', 'SELECT ingest_id, school_code, school_name, major_code', 1)})
+SELECT major_name,
+  CASE WHEN major_name IS NULL THEN '' ELSE '7' || lpad(CAST(CAST(('0x' || substr(md5(lower(regexp_replace(major_name, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g'))), 1, 6)) AS BIGINT) % 1000000 AS VARCHAR), 6, '0') END AS hashed_code,
+  coalesce(arg_min(major_code, ingest_id) FILTER (WHERE major_code IS NOT NULL),
+           CASE WHEN major_name IS NULL THEN '' ELSE '7' || lpad(CAST(CAST(('0x' || substr(md5(lower(regexp_replace(major_name, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g'))), 1, 6)) AS BIGINT) % 1000000 AS VARCHAR), 6, '0') END) AS major_code
+FROM c GROUP BY major_name"""
+
+FORECAST_MOVERS_SQL = f"""
+WITH f AS ({FORECAST_CUTOFFS_SQL})
+SELECT * FROM (SELECT 'rise' AS direction, school_name, major_name, subject_group, last_known_score, predicted_score,
+                      delta_forecast FROM f ORDER BY delta_forecast DESC, school_name, major_name, subject_group LIMIT 20)
+UNION ALL
+SELECT * FROM (SELECT 'fall', school_name, major_name, subject_group, last_known_score, predicted_score,
+                      delta_forecast FROM f ORDER BY delta_forecast ASC, school_name, major_name, subject_group LIMIT 20)"""
+
+FORECAST_VS_ACTUAL_SQL = f"""
+WITH f AS ({FORECAST_CUTOFFS_SQL}), r AS ({REPORT_ROWS_SQL}),
+m AS (SELECT school_name, major_name, subject_group, {_mean()} AS avg_score FROM r GROUP BY ALL)
+SELECT f.school_name, f.major_name, f.subject_group, m.avg_score, f.predicted_score,
+       round(f.predicted_score - m.avg_score, 2) AS diff,
+       CASE WHEN round(f.predicted_score - m.avg_score, 2) > 0.5 THEN 'Tăng'
+            WHEN round(f.predicted_score - m.avg_score, 2) < -0.5 THEN 'Giảm' ELSE 'Ổn định' END AS direction
+FROM f JOIN m USING (school_name, major_name, subject_group)"""
+
+YEARLY_MEAN_BAND_SQL = _on_processed("""
+SELECT scope, year, count(x) AS n, avg(x) AS mean,
+       CASE WHEN count(x) >= 2 THEN avg(x) - 1.96 * stddev_samp(x) / sqrt(count(x)) END AS lower,
+       CASE WHEN count(x) >= 2 THEN avg(x) + 1.96 * stddev_samp(x) / sqrt(count(x)) END AS upper
+FROM (SELECT 'all' AS scope, year, CAST(admission_score AS DOUBLE) AS x FROM p
+      UNION ALL SELECT major_group, year, CAST(admission_score AS DOUBLE) FROM p WHERE major_group IS NOT NULL)
+GROUP BY scope, year""")
+
+GROUP_PROFILE_SQL = _on_report(" UNION ALL ".join(
+    f"SELECT '{d}' AS dimension, CAST({d} AS VARCHAR) AS value, count(*) AS count, avg(CAST(admission_score AS DOUBLE)) AS mean, "
+    f"quantile_cont(CAST(admission_score AS DOUBLE), 0.5) AS median, stddev_samp(CAST(admission_score AS DOUBLE)) AS std, "
+    f"CAST(min(admission_score) AS DOUBLE) AS min, CAST(max(admission_score) AS DOUBLE) AS max FROM r WHERE {d} IS NOT NULL GROUP BY {d}"
+    for d in ["period_label", "school_type", "major_group"]))
+
+BOX_STATS_SQL = _on_processed(f"""
+, l AS ({" UNION ALL ".join(f"SELECT '{d}' AS dimension, CAST({d} AS VARCHAR) AS value, CAST(admission_score AS DOUBLE) AS x FROM p WHERE {d} IS NOT NULL" for d in ["year", "major_group", "subject_group"])}),
+q AS (SELECT dimension, value, count(*) AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+             quantile_cont(x, 0.75) AS q3 FROM l GROUP BY ALL),
+w AS (SELECT q.*, min(x) FILTER (WHERE x >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+             max(x) FILTER (WHERE x <= q3 + 1.5 * (q3 - q1)) AS upper_whisker
+      FROM q JOIN l USING (dimension, value) GROUP BY ALL)
+SELECT w.*, (SELECT count(*) FROM l WHERE l.dimension = w.dimension AND l.value = w.value
+             AND (l.x < w.lower_whisker OR l.x > w.upper_whisker)) AS n_outliers FROM w""".replace("\n, l AS", ", l AS", 1))
+
+SCORE_CORRELATIONS_SQL = _on_processed(" UNION ALL ".join(
+    f"SELECT '{a}' AS col_a, '{b}' AS col_b, count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) AS n_pairs, "
+    f"CASE WHEN count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) >= 2 "
+    f"AND var_pop(CAST({a} AS DOUBLE)) FILTER (WHERE {b} IS NOT NULL) > 0 AND var_pop(CAST({b} AS DOUBLE)) FILTER (WHERE {a} IS NOT NULL) > 0 "
+    f"THEN corr(CAST({a} AS DOUBLE), CAST({b} AS DOUBLE)) END AS r FROM p"
+    for a, b in [("quota", "admission_score"), ("quota", "delta_score"), ("admission_score", "delta_score")]))

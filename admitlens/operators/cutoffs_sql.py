@@ -50,7 +50,7 @@ def half_away(num: str, den: str) -> str:
 
 _MAJOR_PREFIX = "regexp_replace(major_name, '^[0-9]{7}" + _WS + "*[-–]" + _WS + "*', '')"
 
-CLEAN_CUTOFFS_SQL = f"""
+PARSED_CUTOFFS_SQL = f"""
 WITH s1 AS (
   SELECT ingest_id,
     {_clean_txt('school_code')} AS school_code,
@@ -77,7 +77,12 @@ WITH s1 AS (
          THEN CAST(TRY_CAST(year AS DECIMAL(20,6)) AS INTEGER) END AS year,
     source_url, crawled_at
   FROM s1
-), s3 AS (
+)
+SELECT * FROM s2
+"""
+
+CLEAN_CUTOFFS_SQL = f"""
+WITH s2 AS ({PARSED_CUTOFFS_SQL}), s3 AS (
   SELECT * REPLACE (coalesce(subject_group, 'Không xác định') AS subject_group,
                     coalesce(admission_method, 'Xét điểm thi THPT') AS admission_method)
   FROM s2 WHERE school_name IS NOT NULL AND score_value IS NOT NULL AND year IS NOT NULL
