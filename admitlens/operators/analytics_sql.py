@@ -267,3 +267,63 @@ SCORE_CORRELATIONS_SQL = _on_processed(" UNION ALL ".join(
     f"AND var_pop(CAST({a} AS DOUBLE)) FILTER (WHERE {b} IS NOT NULL) > 0 AND var_pop(CAST({b} AS DOUBLE)) FILTER (WHERE {a} IS NOT NULL) > 0 "
     f"THEN corr(CAST({a} AS DOUBLE), CAST({b} AS DOUBLE)) END AS r FROM p"
     for a, b in [("quota", "admission_score"), ("quota", "delta_score"), ("admission_score", "delta_score")]))
+
+
+def _hist(col: str, bins: int) -> str:
+    h = f"CAST({col} * 100 AS BIGINT)"
+    return f"""
+SELECT '{col}' AS column_name, CAST(b.bin AS INTEGER) AS bin,
+       CASE WHEN mx = mn THEN mn / 100.0 - 0.5 ELSE mn / 100.0 END
+         + b.bin * CASE WHEN mx = mn THEN 1.0 / {bins} ELSE (mx - mn) / 100.0 / {bins} END AS lower,
+       CASE WHEN mx = mn THEN mn / 100.0 - 0.5 ELSE mn / 100.0 END
+         + (b.bin + 1) * CASE WHEN mx = mn THEN 1.0 / {bins} ELSE (mx - mn) / 100.0 / {bins} END AS upper,
+       coalesce(c.cnt, 0) AS count
+FROM (SELECT min({h}) AS mn, max({h}) AS mx FROM p WHERE {col} IS NOT NULL) g
+CROSS JOIN range({bins}) b(bin)
+LEFT JOIN (SELECT CASE WHEN g2.mx = g2.mn THEN {bins // 2}
+                       ELSE least(({h} - g2.mn) * {bins} // (g2.mx - g2.mn), {bins - 1}) END AS bin, count(*) AS cnt
+           FROM p, (SELECT min({h}) AS mn, max({h}) AS mx FROM p WHERE {col} IS NOT NULL) g2
+           WHERE {col} IS NOT NULL GROUP BY 1) c ON c.bin = b.bin
+WHERE g.mn IS NOT NULL"""
+
+
+SCORE_HISTOGRAM_SQL = _on_processed(_hist("admission_score", 30) + " UNION ALL " + _hist("delta_score", 25))
+
+COMPARE_REGIONS_SQL = _on_report("""
+, g AS (SELECT region_code, count(admission_score) AS n, avg(CAST(admission_score AS DOUBLE)) AS m,
+               var_samp(CAST(admission_score AS DOUBLE)) AS v FROM r GROUP BY region_code HAVING count(admission_score) >= 2),
+t AS (SELECT count(*) AS k, sum(n) AS nn, sum(n * m) / sum(n) AS gm FROM g),
+a AS (SELECT t.k, t.nn, sum(g.n * (g.m - t.gm) ^ 2) AS ssb, sum((g.n - 1) * g.v) AS ssw FROM g, t GROUP BY t.k, t.nn)
+SELECT 'welch_t' AS test, x.region_code AS group_a, y.region_code AS group_b,
+       CASE WHEN x.v / x.n + y.v / y.n > 0 THEN (x.m - y.m) / sqrt(x.v / x.n + y.v / y.n) END AS statistic,
+       CAST(NULL AS DOUBLE) AS df1,
+       CASE WHEN x.v / x.n + y.v / y.n > 0 THEN (x.v / x.n + y.v / y.n) ^ 2
+            / ((x.v / x.n) ^ 2 / (x.n - 1) + (y.v / y.n) ^ 2 / (y.n - 1)) END AS df2
+FROM g x JOIN g y ON x.region_code < y.region_code
+UNION ALL
+SELECT 'anova_f', NULL, NULL,
+       CASE WHEN k >= 2 AND ssw > 0 THEN (ssb / (k - 1)) / (ssw / (nn - k)) END,
+       CASE WHEN k >= 2 AND ssw > 0 THEN CAST(k - 1 AS DOUBLE) END,
+       CASE WHEN k >= 2 AND ssw > 0 THEN CAST(nn - k AS DOUBLE) END
+FROM (SELECT * FROM a UNION ALL SELECT 0, 0, NULL, NULL WHERE NOT EXISTS (SELECT 1 FROM a))""".replace("\n, g AS", ", g AS", 1))
+
+BACKTEST_FORECASTS_SQL = _on_processed("""
+, s AS (SELECT *, row_number() OVER w AS rn, count(*) OVER (PARTITION BY school_name, major_name, subject_group) AS n
+        FROM p WHERE school_name IS NOT NULL AND major_name IS NOT NULL AND subject_group IS NOT NULL
+        WINDOW w AS (PARTITION BY school_name, major_name, subject_group ORDER BY year)),
+k AS (SELECT * FROM s WHERE n >= 4),
+tr AS (SELECT school_name, major_name, subject_group, CAST(count(*) AS HUGEINT) AS c, CAST(sum(year) AS HUGEINT) AS sx,
+              CAST(sum(CAST(admission_score * 100 AS BIGINT)) AS HUGEINT) AS sy,
+              CAST(sum(CAST(year AS HUGEINT) * year) AS HUGEINT) AS sxx,
+              CAST(sum(CAST(year AS HUGEINT) * CAST(admission_score * 100 AS BIGINT)) AS HUGEINT) AS sxy
+       FROM k WHERE rn <= greatest(1, floor(n * 0.8)) GROUP BY ALL),
+te AS (SELECT school_name, major_name, subject_group, year AS ty, CAST(admission_score AS DOUBLE) AS actual FROM k WHERE rn = n),
+f AS (SELECT te.*, tr.*, tr.c * tr.sxx - tr.sx * tr.sx AS A, tr.c * tr.sxy - tr.sx * tr.sy AS B FROM tr JOIN te USING (school_name, major_name, subject_group)),
+e AS (SELECT CASE WHEN A = 0 THEN CAST(sy AS DOUBLE) / CAST(c AS DOUBLE)
+                  ELSE CAST(sy * A + B * (c * ty - sx) AS DOUBLE) / CAST(c * A AS DOUBLE) END / 100 - actual AS err, actual FROM f)
+SELECT count(*) AS n_series, round(avg(abs(err)), 3) AS mae, round(sqrt(avg(err * err)), 3) AS rmse,
+       round(avg(CASE WHEN actual <> 0 THEN abs(err) / actual * 100 END), 2) AS mape FROM e""".replace("\n, s AS", ", s AS", 1))
+
+ETL_CUTOFFS_SQL = _on_processed("""
+SELECT school_name, major_name, subject_group, year, admission_score, major_group, competition_level, delta_score,
+       delta_score_pct, score_trend, avg_score_school, rank_in_year FROM p""")

@@ -193,3 +193,30 @@ WITH r AS (SELECT ingest_id, trim(year) AS year,
              lower(regexp_extract(source_url, '^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:]+)', 1)) AS source_host
            FROM cutoff_rows WHERE year IS NOT NULL)
 SELECT ingest_id, year, source_host FROM r WHERE source_host = 'diemchuan.example'"""
+
+EXPORT_NORMALIZED_SQL = f"""
+SELECT year, nullif(university_code, '') AS university_code, nullif(university_name, '') AS university_name,
+       CASE WHEN province IS NULL OR {_trim('province')} = '' THEN 'Hà Nội' ELSE province END AS province,
+       nullif(major_code, '') AS major_code, nullif(major_name, '') AS major_name,
+       nullif(CAST(cutoff_score AS VARCHAR), '') AS cutoff_score, nullif(score_scale, '') AS score_scale,
+       nullif(array_to_string(subject_combinations, ', '), '') AS subject_combinations,
+       nullif(admission_method, '') AS admission_method, nullif(education_level, '') AS education_level,
+       nullif(source_url, '') AS source_url
+FROM ({NORMALIZE_SCRAPED_CUTOFFS_SQL})
+ORDER BY year DESC NULLS LAST, university_code NULLS LAST, major_name NULLS LAST"""
+
+EXTRACT_SCHOOL_LINKS_SQL = """
+WITH a AS (
+  SELECT f.page_id, f.fetched_at, m.pos, m.href, m.txt FROM fetched_pages f,
+  LATERAL (SELECT unnest(range(len(regexp_extract_all(f.html, '<a\\s[^>]*href=[''"]([^''"]*)[''"][^>]*>(.*?)</a>', 1)))) AS pos,
+                  unnest(regexp_extract_all(f.html, '<a\\s[^>]*href=[''"]([^''"]*)[''"][^>]*>(.*?)</a>', 1)) AS href,
+                  unnest(regexp_extract_all(f.html, '<a\\s[^>]*href=[''"]([^''"]*)[''"][^>]*>(.*?)</a>', 2)) AS txt) m
+  WHERE f.html IS NOT NULL),
+l AS (SELECT upper(regexp_extract(href, '^(?:https?://[^/?#]*)?(/diem-chuan/[^?#]*-([A-Za-z0-9]+)[.]html)(?:[?#].*)?$', 2)) AS school_code,
+             nullif(trim(regexp_replace(nfc_normalize(txt), '\\s+', ' ', 'g')), '') AS school_name,
+             'https://diemchuan.example' || regexp_extract(href, '^(?:https?://[^/?#]*)?(/diem-chuan/[^?#]*-([A-Za-z0-9]+)[.]html)(?:[?#].*)?$', 1) AS url,
+             fetched_at, page_id, pos
+      FROM a WHERE regexp_matches(href, '^(?:https?://[^/?#]*)?(/diem-chuan/[^?#]*-([A-Za-z0-9]+)[.]html)(?:[?#].*)?$'))
+SELECT school_code, arg_min(school_name, (school_name IS NULL, fetched_at, page_id, pos)) AS school_name,
+       arg_min(url, (school_name IS NULL, fetched_at, page_id, pos)) AS url
+FROM l GROUP BY school_code"""

@@ -180,22 +180,28 @@ EXPORT_COLUMNS = ["year", "university_code", "university_name", "province", "maj
 
 
 def export_rows(normalized: DataFrame) -> DataFrame:
-    """The twelve export columns, newest year first, then university code and major name."""
+    """The twelve export columns, newest year first, then university code and major name.
+
+    Empty text is exported as null, because a CSV file cannot tell the two
+    apart; the rows returned are exactly what the written file reads back as.
+    """
     prov = F.when(F.col("province").isNull() | (trim_unicode(F.col("province")) == ""), F.lit("Hà Nội")) \
         .otherwise(F.col("province"))
-    return (normalized.select(
-        "year", "university_code", "university_name", prov.alias("province"), "major_code",
-        "major_name", F.col("cutoff_score").cast("string").alias("cutoff_score"), "score_scale",
-        F.array_join("subject_combinations", ", ").alias("subject_combinations"),
-        "admission_method", "education_level", "source_url")
-        .orderBy(F.desc_nulls_last("year"), F.asc_nulls_last("university_code"),
-                 F.asc_nulls_last("major_name")))
+    cols = [F.col("year"), F.col("university_code"), F.col("university_name"), prov.alias("province"),
+            F.col("major_code"), F.col("major_name"), F.col("cutoff_score").cast("string").alias("cutoff_score"),
+            F.col("score_scale"), F.array_join("subject_combinations", ", ").alias("subject_combinations"),
+            F.col("admission_method"), F.col("education_level"), F.col("source_url")]
+    out = normalized.select(*cols)
+    out = out.select("year", *[F.nullif(F.col(c), F.lit("")).alias(c) for c in EXPORT_COLUMNS[1:]])
+    return out.orderBy(F.desc_nulls_last("year"), F.asc_nulls_last("university_code"),
+                       F.asc_nulls_last("major_name"))
 
 
 def write_export(rows: DataFrame, path: str, fmt: str = "csv") -> None:
     """Write export rows as CSV with a header or as JSON lines (ordered output, one file per task)."""
     if fmt == "csv":
-        rows.write.mode("overwrite").option("header", True).csv(path)
+        (rows.write.mode("overwrite").option("header", True)
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     elif fmt == "json":
         rows.write.mode("overwrite").json(path)
     else:
@@ -208,7 +214,8 @@ def read_export(spark, path: str, fmt: str = "csv") -> DataFrame:
               "subject_combinations string, admission_method string, education_level string, "
               "source_url string")
     if fmt == "csv":
-        return spark.read.schema(schema).option("header", True).csv(path)
+        return (spark.read.schema(schema).option("header", True)
+                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     return spark.read.schema(schema).json(path)
 
 

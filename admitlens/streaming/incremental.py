@@ -63,7 +63,7 @@ def normalize_new_cutoffs(spark: SparkSession, source_dir: str, source_schema: S
 
 
 def _stored(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(table_dir).select("year", "university_code_raw", "record_fingerprint")
-    except Exception:
+    from admitlens.operators.warehouse import path_exists
+    if not path_exists(spark, table_dir):
         return None
+    return spark.read.parquet(table_dir).select("year", "university_code_raw", "record_fingerprint")
