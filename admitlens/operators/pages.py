@@ -30,14 +30,17 @@ def is_document(html: Column) -> Column:
 
 
 def register_pages(pages: DataFrame, registry: DataFrame | None = None) -> DataFrame:
-    """First qualifying fetch per URL (earliest fetch, then lowest id) with URL and content hashes."""
-    q = pages.filter(is_document(F.col("html")))
-    first = (q.groupBy("url").agg(F.min(F.struct("fetched_at", "page_id")).alias("f"))
-             .select("url", F.col("f.page_id").alias("page_id")))
-    rows = q.join(first, ["url", "page_id"], "left_semi")
-    out = rows.select("page_id", "url", F.md5(F.col("url")).alias("url_hash"),
-                      F.sha2(F.col("html"), 256).alias("content_sha256"), "year",
-                      F.col("fetched_at").cast("timestamp_ntz").alias("fetched_at"))
+    """First qualifying fetch per URL (earliest fetch, then lowest id) with URL and content hashes.
+
+    Hashes are computed where the pages are read, so the per-URL aggregate
+    shuffles fixed-size rows, never the HTML bodies.
+    """
+    q = pages.filter(is_document(F.col("html"))).select(
+        "url", F.struct(F.col("fetched_at").cast("timestamp_ntz").alias("fetched_at"), "page_id", "year",
+                        F.sha2(F.col("html"), 256).alias("content_sha256")).alias("r"))
+    out = q.groupBy("url").agg(F.min("r").alias("r")).select(
+        F.col("r.page_id").alias("page_id"), "url", F.md5(F.col("url")).alias("url_hash"),
+        "r.content_sha256", "r.year", "r.fetched_at")
     if registry is not None:
         out = out.join(registry.select("url"), "url", "left_anti")
     return out.select("page_id", "url", "url_hash", "content_sha256", "year", "fetched_at")
