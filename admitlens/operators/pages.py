@@ -510,3 +510,31 @@ def extract_cutoff_tables(elements: DataFrame) -> DataFrame:
                                   value.alias("admission_score"),
                                   F.regexp_extract(F.regexp_replace(F.coalesce("quota", F.lit("")), r"\.", ""), r"\d+", 0)
                                   .try_cast("int").alias("quota"))
+
+
+def extract_school_cards(elements: DataFrame) -> DataFrame:
+    """School name, code and province from class-tagged cards, with inferred region and type.
+
+    Card fields are class-tagged elements grouped by their outermost tagged
+    ancestor (carried in ``parent_table`` for card rows); a field's class
+    names its role ('name', 'code', 'province' or 'location'). Nameless cards
+    are dropped.
+    """
+    from admitlens.operators.directory import infer_region, infer_school_type
+    fields = elements.filter(F.col("element") == "card").select(
+        "page_id", F.col("parent_table").alias("card"), F.lower("css_class").alias("c"), "text", "position")
+
+    def role(*names: str) -> Column:
+        hit = None
+        for n in names:
+            cond = F.col("c").contains(n)
+            hit = cond if hit is None else hit | cond
+        return F.min_by(F.when(hit, F.col("text")), F.when(hit, F.col("position")))
+
+    cards = fields.groupBy("page_id", "card").agg(
+        role("name").alias("school_name"), role("code").alias("school_code"),
+        role("province", "location").alias("province"))
+    cards = cards.filter(F.col("school_name").isNotNull())
+    return cards.select("page_id", "card", "school_name", F.upper("school_code").alias("school_code"),
+                        "province", infer_region(F.coalesce("province", F.lit(""))).alias("region"),
+                        infer_school_type(F.col("school_name")).alias("school_type"))

@@ -93,3 +93,7 @@ def run_extract_yearly_sections(spark, d):
 
 def run_extract_cutoff_tables(spark, d):
     return Pg.extract_cutoff_tables(registered_elements(spark, d))
+
+
+def run_extract_school_cards(spark, d):
+    return Pg.extract_school_cards(registered_elements(spark, d))

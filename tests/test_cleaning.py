@@ -17,20 +17,19 @@ def raw(spark, rows):
     return spark.createDataFrame(rows, RAW)
 
 
-def test_clean_matches_reference_sql(spark, sf001):
+def test_clean_matches_duckdb_sql(spark, sf001):
     got = clean_cutoffs(read_cutoff_rows(spark, sf001)).collect()
     assert same_rows(got, duck(sf001, CLEAN_CUTOFFS_SQL))
 
 
-def test_features_match_reference_sql(spark, sf001):
+def test_features_match_duckdb_sql(spark, sf001):
     got = add_features(clean_cutoffs(read_cutoff_rows(spark, sf001))).collect()
     assert same_rows(got, duck(sf001, PROCESSED_CUTOFFS_SQL))
 
 
-def test_odd_tables_match_reference_sql(spark, data_root):
+def test_odd_tables_match_duckdb_sql(spark, data_root):
     import os
-    odd = os.path.join(data_root, "..", "odd") if not os.path.isdir(os.path.join(data_root, "odd")) \
-        else os.path.join(data_root, "odd")
+    odd = os.path.join(data_root, "odd")
     got = add_features(clean_cutoffs(read_cutoff_rows(spark, odd))).collect()
     assert same_rows(got, duck(odd, PROCESSED_CUTOFFS_SQL))
 

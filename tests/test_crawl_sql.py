@@ -12,7 +12,7 @@ NAMES = ["split_code_and_name", "infer_score_scales", "extract_subject_groups",
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql(spark, sf001, name):
+def test_job_matches_duckdb_sql(spark, sf001, name):
     job = getattr(crawl, f"run_{name}", None) or getattr(pages, f"run_{name}")
     got = job(spark, sf001).collect()
     assert same_rows(got, duck(sf001, getattr(CS, f"{name.upper()}_SQL")))

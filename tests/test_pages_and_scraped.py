@@ -105,3 +105,16 @@ def test_register_and_archive_are_idempotent(spark):
     assert Pg.register_pages(pages, reg).count() == 0
     arch = Pg.archive_rows(pages)
     assert arch.count() == 4 and Pg.archive_rows(pages, arch).count() == 0
+
+
+def test_school_cards(spark):
+    # Made-up school cards: one complete, one without a name.
+    html = ("<div class='school-card'><h3 class='school-name'>Trường Đại học Dân lập X</h3>"
+            "<span class='school-code'>abc</span><span class='school-location'>Đà Nẵng</span></div>"
+            "<div class='school-card'><span class='school-code'>ZZZ</span></div>")
+    el = Pg.explode_pages(_pages(spark, [(1, html)]))
+    rows = Pg.extract_school_cards(el).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert (r.school_name, r.school_code, r.province, r.region, r.school_type) == \
+        ("Trường Đại học Dân lập X", "ABC", "Đà Nẵng", "Trung", "Tư thục")

@@ -14,7 +14,7 @@ NAMES = ["school_directory_clean", "admission_report", "yearly_summary", "top_ri
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_report_matches_reference_sql(spark, sf001, name):
+def test_report_matches_duckdb_sql(spark, sf001, name):
     got = getattr(P, f"run_{name}")(spark, sf001).collect()
     assert same_rows(got, duck(sf001, getattr(RS, f"{name.upper()}_SQL")))
 
