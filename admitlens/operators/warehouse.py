@@ -164,6 +164,31 @@ def seed_warehouse(spark: SparkSession, path: str) -> None:
 
 
 def load_warehouse(spark: SparkSession, tables: dict[str, DataFrame], path: str) -> dict[str, int]:
-    """Append dimensions, then facts; rows whose natural key exists are skipped, never updated."""
-    order = ["dim_region", "dim_school", "dim_major", "dim_year", "dim_subject_group", "fact_admission"]
+    """Append dimensions, then facts; rows whose natural key exists are skipped, never updated.
+
+    Regions are fixed and come with :func:`seed_warehouse`.
+    """
+    order = ["dim_school", "dim_major", "dim_year", "dim_subject_group", "fact_admission"]
     return {name: insert_missing(spark, tables[name], f"{path}/{name}", NATURAL_KEYS[name]) for name in order}
+
+
+def write_and_read(spark: SparkSession, df: DataFrame, path: str, mode: str = "overwrite",
+                   partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as Parquet and return the table read back from ``path``."""
+    w = df.write.mode(mode)
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)
+    spark.catalog.refreshByPath(path)
+    return spark.read.parquet(path)
+
+
+def append_new(spark: SparkSession, rows: DataFrame, path: str, keys: list[str]) -> DataFrame:
+    """Append rows whose ``keys`` are not yet stored at ``path``; return the rows appended."""
+    if path_exists(spark, path):
+        rows = join_null_safe(rows, spark.read.parquet(path).select(*keys), keys, "left_anti")
+    marker = f"_batch_{uuid.uuid4().hex}"
+    tagged = rows.withColumn("_batch", F.lit(marker))
+    tagged.write.mode("append").parquet(path)
+    spark.catalog.refreshByPath(path)
+    return spark.read.parquet(path).filter(F.col("_batch") == marker).drop("_batch")

@@ -16,8 +16,11 @@ DEFAULT_FORECAST_REQUESTS = [("đại học", "công nghệ thông tin"), ("Họ
                              ("^Trường", "Luật"), ("(unclosed", "Y khoa")]
 
 
-def run_forecast_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.forecast_all(processed_rows(spark, data_dir))
+def run_forecast_cutoffs(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Forecast every long-enough series, write the forecast table and return it as read back."""
+    from admitlens.operators.warehouse import new_run_dir, write_and_read
+    path = out_path or new_run_dir(spark, "forecasts")
+    return write_and_read(spark, T.forecast_all(processed_rows(spark, data_dir)), path)
 
 
 def run_backtest_forecasts(spark, data_dir):

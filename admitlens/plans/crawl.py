@@ -43,12 +43,22 @@ def run_classify_programmes(spark, d):
     return S.classify_programmes(_cut(spark, d))
 
 
-def run_normalize_scraped_cutoffs(spark, d):
-    return normalized_rows(spark, d)
+def run_normalize_scraped_cutoffs(spark: SparkSession, d: str, table_path: str | None = None) -> DataFrame:
+    """Append newly normalized rows (ids not yet stored) to the normalized table; return them."""
+    from admitlens.operators.warehouse import new_run_dir, path_exists
+    path = table_path or new_run_dir(spark, "cutoffs_normalized")
+    existing = spark.read.parquet(path) if path_exists(spark, path) else None
+    rows = S.normalize_cutoffs(_cut(spark, d), _uni(spark, d), existing=existing)
+    from admitlens.operators.warehouse import append_new
+    return append_new(spark, rows, path, ["cutoff_raw_id"])
 
 
-def run_dedupe_by_fingerprint(spark, d):
-    return S.dedupe_by_fingerprint(_cut(spark, d))
+def run_dedupe_by_fingerprint(spark: SparkSession, d: str, store_path: str | None = None) -> DataFrame:
+    """Append rows with unseen fingerprints to the raw store; return the rows appended."""
+    from admitlens.operators.warehouse import append_new, new_run_dir
+    path = store_path or new_run_dir(spark, "cutoffs_raw")
+    keys = ["year", "university_code_raw", "record_fingerprint"]
+    return append_new(spark, S.dedupe_by_fingerprint(_cut(spark, d)), path, keys)
 
 
 def run_usable_scraped_records(spark, d):
@@ -59,8 +69,13 @@ def run_filter_province_universities(spark, d):
     return S.filter_province(_uni(spark, d))
 
 
-def run_export_normalized(spark, d):
-    return S.export_rows(normalized_rows(spark, d))
+def run_export_normalized(spark: SparkSession, d: str, path: str | None = None, fmt: str = "csv") -> DataFrame:
+    """Write the export (CSV with a header, or JSON lines) and return it as read back."""
+    from admitlens.operators.warehouse import new_run_dir
+    path = path or new_run_dir(spark, "export")
+    S.write_export(S.export_rows(normalized_rows(spark, d)), path, fmt)
+    spark.catalog.refreshByPath(path)
+    return S.read_export(spark, path, fmt)
 
 
 def run_score_anomalies(spark, d):

@@ -20,12 +20,20 @@ def registered_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     return Pg.explode_pages(pages.join(reg.select("page_id"), "page_id", "left_semi"))
 
 
-def run_register_pages(spark, d):
-    return Pg.register_pages(_pages(spark, d))
-
-
-def run_archive_pages(spark, d):
-    return Pg.archive_rows(_pages(spark, d))
+def run_register_pages(spark: SparkSession, d: str, registry_path: str | None = None) -> DataFrame:
+    """Append unseen URLs to the page registry (a Parquet table) and return the rows appended."""
+    from admitlens.operators.warehouse import append_new, new_run_dir
+    path = registry_path or new_run_dir(spark, "page_registry")
+    return append_new(spark, Pg.register_pages(_pages(spark, d)), path, ["url"])
+
+
+def run_archive_pages(spark: SparkSession, d: str, archive_path: str | None = None) -> DataFrame:
+    """Append unseen bodies to the year-partitioned archive and return the rows archived."""
+    from admitlens.operators.warehouse import new_run_dir, path_exists
+    path = archive_path or new_run_dir(spark, "page_archive")
+    existing = spark.read.parquet(path) if path_exists(spark, path) else None
+    new = Pg.archive_pages(_pages(spark, d), path, existing)
+    return new
 
 
 def run_canonicalize_links(spark, d):

@@ -32,8 +32,11 @@ def run_school_directory_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return directory_rows(spark, data_dir)
 
 
-def run_admission_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report_rows(spark, data_dir).select(*R.REPORT_COLUMNS)
+def run_admission_report(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write the denormalized report table and return it as read back."""
+    from admitlens.operators.warehouse import new_run_dir, write_and_read
+    path = out_path or new_run_dir(spark, "admission_main")
+    return write_and_read(spark, report_rows(spark, data_dir).select(*R.REPORT_COLUMNS), path)
 
 
 def run_yearly_summary(spark, data_dir):
