@@ -41,25 +41,66 @@ def read_cutoff_rows(spark: SparkSession, data_dir: str) -> DataFrame:
                       ["ingest_id", "source_file", "line_no", *CUTOFF_TEXT_COLUMNS])
 
 
+def _file_headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """Header names of each file under ``path`` (a folder or glob), from its first line only."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(conf)
+    statuses = fs.globStatus(root) or []
+    files = []
+    for st in statuses:
+        if st.isDirectory():
+            files += [f for f in fs.listStatus(st.getPath()) if f.isFile()]
+        else:
+            files.append(st)
+    headers = {}
+    for f in files:
+        name = f.getPath().getName()
+        if name.startswith(("_", ".")) or not name.lower().endswith(".csv"):
+            continue
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(f.getPath()), "UTF-8"))
+        try:
+            line = reader.readLine() or ""
+        finally:
+            reader.close()
+        headers[f.getPath().toString()] = [h.strip().strip('"') for h in line.lstrip("\ufeff").split(",")]
+    return headers
+
+
 def read_cutoff_files(spark: SparkSession, path: str) -> DataFrame:
     """Yearly cutoff CSV files (UTF-8, header, optional BOM) as raw cutoff lines.
 
-    Columns are matched by header name with an all-text schema, so files with
-    other column orders or missing optional columns still load. The ingest
-    order is (file name, split start, position in split): it follows file
-    order without a global sort. Spark drops the BOM itself.
+    Files are grouped by header layout (read from each file's first line);
+    each layout is one CSV scan with a declared all-text schema, and the
+    scans are unioned by column name, so files with other column orders or
+    missing optional columns still load. Unknown columns are ignored. The
+    ingest order is (file name, split start, position in split): it follows
+    file order without a global sort.
     """
-    df = (spark.read.schema(CUTOFF_FILE_SCHEMA)
-          .option("header", True).option("escape", '"').option("encoding", "UTF-8")
-          .option("enforceSchema", False)
-          .csv(path))
-    return (df.select(
-        F.col("_metadata.file_name").alias("source_file"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("row_in_split"),
-        *CUTOFF_TEXT_COLUMNS)
-        .withColumn("ingest_id", F.struct("source_file", "block_start", "row_in_split"))
-        .drop("block_start", "row_in_split"))
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for f, cols in _file_headers(spark, path).items():
+        layouts.setdefault(tuple(cols), []).append(f)
+    if not layouts:
+        raise FileNotFoundError(f"no CSV files under {path}")
+    parts = []
+    for cols, files in layouts.items():
+        schema = StructType([StructField(c if c else f"_c{i}", StringType(), True) for i, c in enumerate(cols)])
+        df = (spark.read.schema(schema).option("header", True).option("escape", '"')
+              .option("encoding", "UTF-8").csv(files))
+        keep = [c for c in CUTOFF_TEXT_COLUMNS if c in cols]
+        parts.append(df.select(
+            F.col("_metadata.file_name").alias("source_file"),
+            F.struct(F.col("_metadata.file_name").alias("file"),
+                     F.col("_metadata.file_block_start").alias("block_start"),
+                     F.monotonically_increasing_id().alias("row_in_split")).alias("ingest_id"),
+            *keep))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p, allowMissingColumns=True)
+    return out.select("ingest_id", "source_file",
+                      *[F.col(c) if c in out.columns else F.lit(None).cast("string").alias(c)
+                        for c in CUTOFF_TEXT_COLUMNS])
 
 
 def file_year(source_file_col) -> F.Column:
