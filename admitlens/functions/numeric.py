@@ -41,11 +41,6 @@ def mean2_decimal(sum_hundredths: str, count: str, precision: int = 5) -> Column
         .cast(f"decimal({precision},2)")
 
 
-def round2(c: Column, places: int = 2) -> Column:
-    """Round a double half away from zero at its decimal representation."""
-    return F.round(c, places)
-
-
 def ratio_half_away(num: str, den: str, places: int) -> Column:
     """num / den rounded half away from zero to ``places`` decimals, as DOUBLE; num and den are integers."""
     scale = 10 ** places

@@ -54,7 +54,3 @@ def trim_unicode(c: Column) -> Column:
     """Trim leading and trailing Unicode white space (``trim`` keeps tabs and no-break spaces)."""
     return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
-
-def blank(c: Column) -> Column:
-    """True when the text is null or only white space."""
-    return c.isNull() | (trim_unicode(c) == "")

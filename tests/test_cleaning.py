@@ -1,7 +1,5 @@
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from admitlens.operators.cleaning import clean_cutoffs, cleaning_report, standardize_scraped
 from admitlens.operators.cutoffs_sql import CLEAN_CUTOFFS_SQL, PROCESSED_CUTOFFS_SQL
 from admitlens.operators.features import add_features

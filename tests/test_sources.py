@@ -1,7 +1,3 @@
-import os
-
-from pyspark.sql import functions as F
-
 from admitlens.operators.cleaning import clean_cutoffs
 from admitlens.operators.exams import exam_stats
 from admitlens.sources.tables import read_cutoff_files, read_exam_files, select_years
