@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from admitlens.operators.cleaning import clean_cutoffs, clean_school_directory
 from admitlens.operators.features import add_features
 from admitlens.operators.reports import admission_report
+from admitlens.session import materialize
 from admitlens.sources.tables import read_cutoff_rows, read_table, select_years
 
 
@@ -16,7 +17,10 @@ def clean_rows(spark: SparkSession, data_dir: str, years: list[int] | None = Non
 
 
 def processed_rows(spark: SparkSession, data_dir: str, years: list[int] | None = None) -> DataFrame:
-    return add_features(clean_rows(spark, data_dir, years))
+    """Processed rows. The clean rows feed three branches (series deltas, school-year
+    means, year ranks) that prune different columns, so they are materialized once
+    instead of re-running the scan, the NFC step and the deduplication per branch."""
+    return add_features(materialize(clean_rows(spark, data_dir, years)))
 
 
 def directory_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,3 +41,25 @@ def checkpoint_dir(spark: SparkSession) -> str:
         raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder")
     spark.sparkContext.setCheckpointDir(path)
     return path
+
+
+def materialize(df):
+    """Compute ``df`` once for several consumers.
+
+    With a checkpoint folder configured (``spark.checkpoint.dir``, a shared
+    folder on a cluster) this is a reliable checkpoint: the rows are written
+    there and later stages read them back, so lineage is cut and a lost
+    executor costs no recomputation. Without one, the rows are persisted to
+    memory and local disk instead.
+    """
+    from pyspark import StorageLevel
+
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        path = spark.conf.get("spark.checkpoint.dir", None)
+        if path:
+            sc.setCheckpointDir(path)
+    if sc.getCheckpointDir() is not None:
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

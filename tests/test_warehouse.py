@@ -15,7 +15,7 @@ def test_replayed_load_adds_nothing(spark, sf001, tmp_path):
     assert all(v == 0 for v in second.values())
     assert first["fact_admission"] == tables["fact_admission"].count()
     assert first["dim_year"] == tables["dim_year"].filter(~F.col("year").between(2020, 2025)).count()
-    assert first["dim_region"] == 0
+    assert "dim_region" not in first and spark.read.parquet(f"{path}/dim_region").count() == 4
 
 
 def test_star_schema_constraints_hold(spark, sf001):
