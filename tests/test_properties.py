@@ -26,3 +26,23 @@ def test_repeated_load_is_a_no_op(spark, sf001):
     first = dedupe_by_fingerprint(cut)
     assert dedupe_by_fingerprint(cut, first).count() == 0
     assert dedupe_by_fingerprint(cut.union(cut)).count() == first.count()
+
+
+def test_longest_streak_matches_brute_force(spark):
+    import random
+    from admitlens.operators.quality import longest_streaks
+    rnd = random.Random(11)
+    rows, want = [], {}
+    for run in ["hot", "b", "c"]:
+        size = 3000 if run == "hot" else rnd.randint(1, 40)
+        flags = [rnd.random() < 0.6 for _ in range(size)]
+        best = cur = 0
+        for i, f in enumerate(flags):
+            cur = cur + 1 if f else 0
+            best = max(best, cur)
+            rows.append((run, i // 7, f"{i:06d}", f))
+        want[run] = best
+    df = spark.createDataFrame(rows, "run string, t int, id string, f boolean")
+    for segments in (1, 5, 64):
+        got = {r.run: r.max_streak for r in longest_streaks(df, "run", ["t", "id"], F.col("f"), segments).collect()}
+        assert got == want
