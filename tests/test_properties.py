@@ -46,3 +46,26 @@ def test_longest_streak_matches_brute_force(spark):
     for segments in (1, 5, 64):
         got = {r.run: r.max_streak for r in longest_streaks(df, "run", ["t", "id"], F.col("f"), segments).collect()}
         assert got == want
+
+
+def test_half_away_rounding_matches_decimal(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from admitlens.functions.numeric import div_half_away
+
+    pairs = []
+
+    @settings(max_examples=300, deadline=None)
+    @given(st.integers(-10**15, 10**15), st.integers(1, 10**6) | st.integers(-10**6, -1))
+    def collect(num, den):
+        pairs.append((num, den))
+
+    collect()
+    pairs += [(5, 2), (-5, 2), (15, 10), (-15, 10), (1, 3), (2, 3), (0, 7)]
+    df = spark.createDataFrame(pairs, "num long, den long")
+    got = [r[0] for r in df.select(div_half_away("num", "den")).collect()]
+    want = [int((Decimal(n) / Decimal(d)).quantize(Decimal(1), rounding=ROUND_HALF_UP)) for n, d in pairs]
+    assert got == want
