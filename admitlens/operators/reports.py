@@ -389,3 +389,15 @@ def score_rank(report: DataFrame) -> DataFrame:
     both = schools.unionByName(majors)
     return _rank_by_value(both, "entity_type", "avg_score", "rank") \
         .select("entity_type", "entity", "avg_score", "rank")
+
+
+def year_average(report: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Each slice's mean beside the mean of its whole year, which ignores the other slicers.
+
+    The yearly means are one small aggregate (one row per year) joined back.
+    """
+    by = by or ["region_code", "school_type", "major_group"]
+    years = finish(report.groupBy("year").agg(*mean_parts("year_avg")), ["year", "year_avg"])
+    slices = finish(report.groupBy("year", *by).agg(*mean_parts("avg_score"), n_rows()),
+                    ["year", *by, "avg_score", "n_rows"])
+    return slices.join(years, "year", "left")

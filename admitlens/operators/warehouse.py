@@ -192,3 +192,22 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, keys: list[str])
     tagged.write.mode("append").parquet(path)
     spark.catalog.refreshByPath(path)
     return spark.read.parquet(path).filter(F.col("_batch") == marker).drop("_batch")
+
+
+def denormalize(tables: dict[str, DataFrame]) -> DataFrame:
+    """The admission report rebuilt from the star schema: the fact left-joined to its dimensions.
+
+    Dimension sizes are whatever the warehouse holds, so join strategies are
+    left to adaptive execution, which broadcasts them when they are small.
+    """
+    f = tables["fact_admission"]
+    school = tables["dim_school"].select("school_key", "school_code", "school_type", "province", "region_code")
+    major = tables["dim_major"].select("major_key", "major_code", "major_group")
+    year = tables["dim_year"].select("year_key", "period_label")
+    group = tables["dim_subject_group"].select("subject_group_key", "group_name")
+    region = tables["dim_region"].select("region_code", "region_name")
+    out = (f.join(school, "school_key", "left").join(major, "major_key", "left")
+           .join(year, "year_key", "left").join(group, "subject_group_key", "left")
+           .join(region, "region_code", "left"))
+    # A fact without a major has no major row; its group is the catch-all, as in the dimension.
+    return out.withColumn("major_group", F.coalesce("major_group", F.lit(rules.OTHER_GROUP)))

@@ -149,3 +149,7 @@ def run_major_measures(spark, data_dir):
 
 def run_score_rank(spark, data_dir):
     return R.score_rank(report_rows(spark, data_dir))
+
+
+def run_year_average(spark, data_dir):
+    return R.year_average(report_rows(spark, data_dir))

@@ -129,3 +129,35 @@ def read_exam_files(spark: SparkSession, path: str) -> DataFrame:
                                              "khoi_c01", "khoi_d", "khoi_d07"]))
     return df.select(F.col("Nam").alias("nam"),
                      *[F.expr(f"try_cast({k} AS DOUBLE)").alias(v) for k, v in names.items()])
+
+
+def read_optional(spark: SparkSession, path: str, schema: StructType | str, fmt: str = "parquet") -> DataFrame:
+    """An optional input: the table at ``path``, or a typed empty table when nothing is there.
+
+    Required inputs should use :func:`read_table`, which fails loudly instead.
+    """
+    from admitlens.operators.warehouse import path_exists
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    reader = spark.read.schema(schema)
+    return reader.option("header", True).csv(path) if fmt == "csv" else reader.format(fmt).load(path)
+
+
+def write_raw_cutoffs(raw: DataFrame, path: str) -> None:
+    """Write raw cutoff lines in the fixed text layout, one folder per admission year.
+
+    Missing columns are added as nulls; rewriting a year replaces only that
+    year's folder (dynamic partition overwrite).
+    """
+    spark = raw.sparkSession
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    cols = [F.col(c).cast("string") if c in raw.columns else F.lit(None).cast("string").alias(c)
+            for c in CUTOFF_TEXT_COLUMNS]
+    out = raw.select(*cols).withColumn("year", F.regexp_replace(F.trim(F.col("year")), r"\.0$", ""))
+    out.write.mode("overwrite").partitionBy("year").option("header", True).csv(path)
+
+
+def read_warehouse(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    """The star schema's tables under ``path`` by name."""
+    names = ["dim_region", "dim_school", "dim_major", "dim_year", "dim_subject_group", "fact_admission"]
+    return {n: spark.read.parquet(f"{path.rstrip('/')}/{n}") for n in names}

@@ -46,3 +46,25 @@ def test_etl_rerun_replaces_partitions(spark, sf001, tmp_path):
     from admitlens.plans.inputs import clean_rows
     only, _, loaded = etl_cutoffs(spark, sf001, years=[2024], skip_warehouse=True, out_dir=str(tmp_path / "y"))
     assert not loaded and only.count() == clean_rows(spark, sf001, [2024]).count() < n1
+
+
+def test_report_from_star_schema_equals_report(spark, sf001, tmp_path):
+    from admitlens.plans.reports import run_admission_report
+    from admitlens.plans.warehouse import run_warehouse_report
+    from tests.helpers import same_rows
+    got = run_warehouse_report(spark, sf001, str(tmp_path / "wh")).collect()
+    # The school dimension gives an unknown school type its default, public.
+    want = run_admission_report(spark, sf001, str(tmp_path / "rep")).withColumn(
+        "school_type", F.coalesce("school_type", F.lit("Công lập"))).collect()
+    assert same_rows(got, want)
+
+
+def test_raw_writer_and_optional_reader(spark, tmp_path):
+    from admitlens.sources.tables import read_optional, write_raw_cutoffs
+    raw = spark.createDataFrame([("A", "Trường A", "25,5", "2024.0"), ("B", "Trường B", "20", " 2023")],
+                                "school_code string, school_name string, admission_score string, year string")
+    write_raw_cutoffs(raw, str(tmp_path / "raw"))
+    back = spark.read.option("header", True).csv(str(tmp_path / "raw"))
+    assert sorted((r.school_code, str(r.year)) for r in back.collect()) == [("A", "2024"), ("B", "2023")]
+    empty = read_optional(spark, str(tmp_path / "missing"), "school_name string, cluster int")
+    assert empty.count() == 0 and empty.columns == ["school_name", "cluster"]
