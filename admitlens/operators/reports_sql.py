@@ -182,3 +182,9 @@ SELECT year, region_code, school_type, major_group,
        count(*) AS n_rows, count(DISTINCT school_name) AS n_schools, count(DISTINCT major_name) AS n_majors,
        {_mean()} AS avg_score, {_MAX} AS max_score, {_MIN} AS min_score, {_mean('delta_score')} AS avg_delta
 FROM r GROUP BY CUBE (year, region_code, school_type, major_group)""")
+
+YEAR_AVERAGE_SQL = _on_report(f"""
+SELECT s.*, y.year_avg FROM
+  (SELECT year, region_code, school_type, major_group, {_mean()} AS avg_score, count(*) AS n_rows
+   FROM r GROUP BY year, region_code, school_type, major_group) s
+LEFT JOIN (SELECT year, {_mean()} AS year_avg FROM r GROUP BY year) y ON s.year = y.year""")

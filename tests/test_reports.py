@@ -10,7 +10,7 @@ NAMES = ["school_directory_clean", "admission_report", "yearly_summary", "top_ri
          "region_competition", "school_quota_vs_score", "top_majors_latest", "major_group_yearly",
          "most_offered_majors", "subject_groups_by_major_group", "largest_quota_majors",
          "major_group_heatmap", "yearly_stats", "school_stats", "major_stats", "top_schools_report",
-         "school_measures", "kpi_cube"]
+         "school_measures", "kpi_cube", "year_average"]
 
 
 @pytest.mark.parametrize("name", NAMES)
