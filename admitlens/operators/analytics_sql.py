@@ -327,3 +327,17 @@ SELECT count(*) AS n_series, round(avg(abs(err)), 3) AS mae, round(sqrt(avg(err
 ETL_CUTOFFS_SQL = _on_processed("""
 SELECT school_name, major_name, subject_group, year, admission_score, major_group, competition_level, delta_score,
        delta_score_pct, score_trend, avg_score_school, rank_in_year FROM p""")
+
+SCORE_DENSITY_SQL = _on_report("""
+, s AS (SELECT 'all' AS scope, CAST(admission_score AS DOUBLE) AS x FROM r WHERE admission_score IS NOT NULL
+        UNION ALL SELECT school_type, CAST(admission_score AS DOUBLE) FROM r
+        WHERE school_type IS NOT NULL AND admission_score IS NOT NULL),
+p AS (SELECT scope, count(*) AS n, stddev_samp(x) AS sd, min(x) AS mn, max(x) AS mx FROM s GROUP BY scope
+      HAVING count(*) >= 2 AND stddev_samp(x) > 0),
+h AS (SELECT *, sd * pow(n, -0.2) AS h FROM p),
+g AS (SELECT scope, n, h, i AS point, mn - 3 * h + i * ((mx + 3 * h) - (mn - 3 * h)) / 199 AS gx
+      FROM h, range(200) t(i)),
+c AS (SELECT scope, x, count(*) AS c FROM s GROUP BY scope, x)
+SELECT g.scope, CAST(g.point AS INTEGER) AS point, g.gx AS x,
+       sum(c.c * exp(-0.5 * pow((g.gx - c.x) / g.h, 2))) / (g.n * g.h * sqrt(2 * pi())) AS density
+FROM g JOIN c ON g.scope = c.scope GROUP BY g.scope, g.point, g.gx, g.n, g.h""".replace("\n, s AS", ", s AS", 1))
