@@ -341,3 +341,17 @@ c AS (SELECT scope, x, count(*) AS c FROM s GROUP BY scope, x)
 SELECT g.scope, CAST(g.point AS INTEGER) AS point, g.gx AS x,
        sum(c.c * exp(-0.5 * pow((g.gx - c.x) / g.h, 2))) / (g.n * g.h * sqrt(2 * pi())) AS density
 FROM g JOIN c ON g.scope = c.scope GROUP BY g.scope, g.point, g.gx, g.n, g.h""".replace("\n, s AS", ", s AS", 1))
+
+
+def _normal_quantiles() -> str:
+    from statistics import NormalDist
+    return ", ".join(f"({k}, {NormalDist().inv_cdf(k / 100)!r})" for k in range(1, 100))
+
+
+QQ_TABLE_SQL = _on_processed(f"""
+, v AS (SELECT CAST(admission_score AS DOUBLE) AS x FROM p WHERE admission_score IS NOT NULL),
+m AS (SELECT count(*) AS n, avg(x) AS mean, stddev_samp(x) AS sd,
+             quantile_cont(x, [{", ".join(str(k / 100) for k in range(1, 100))}]) AS qs FROM v)
+SELECT CAST(z.k AS INTEGER) AS k, z.k / 100.0 AS p, m.qs[z.k] AS sample_q,
+       z.z AS normal_z, m.mean + m.sd * z.z AS theoretical_q
+FROM (VALUES {_normal_quantiles()}) z(k, z), m WHERE m.n >= 2""".replace("\n, v AS", ", v AS", 1))
