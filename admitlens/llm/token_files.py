@@ -18,6 +18,8 @@ expanding the rest of its block.
 from __future__ import annotations
 
 import functools
+import re
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,9 +27,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from admitlens.llm.tables import store
+
 BLOCK_TOKENS = 1 << 19
-_ROUNDS, _LEAST, _MEMO_ENTRIES, _MEMO_CHARS = 6, 1 << 9, 1 << 20, 64
-_BREAK = "<|startoftext|>"  # a special token of the vocabulary: it parts words that are encoded in one call
+_ROUNDS, _LEAST, _MEMO_ENTRIES, _MEMO_CHARS = 8, 1 << 7, 1 << 20, 64
+
+#: Words that the tokenizer's rules for splitting and normal forms leave whole, and signs after them that stand apart
+_PLAIN, _SIGNS = re.compile("[a-zà-öø-ÿ]+"), ".,;:!?#$%&*"
+#: How a byte-level vocabulary writes bytes that aren't printable in Latin-1: as characters from 256 on, in order
+_UNPRINTED = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
 
 
 class WordIds(dict):
@@ -38,36 +46,34 @@ class WordIds(dict):
 
         super().__init__({"": b""})
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.mark = self.tokenizer.token_to_id(_BREAK)
 
     def __missing__(self, word: str) -> bytes:
-        return self._ids(word).tobytes()
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-
-    def learn(self, words: set[str]) -> None:
-        """Encode the words that are new in one call; long ones and those with special tokens stay out."""
-        new = [w for w in words.difference(self) if len(w) <= _MEMO_CHARS and "<|" not in w]
-        if len(self) + len(new) > _MEMO_ENTRIES:
-            self.clear()
-            self[""] = b""
-            new = [w for w in words if w and len(w) <= _MEMO_CHARS and "<|" not in w]
-        for at in range(0, len(new), 4096):
-            some = new[at:at + 4096]
-            ids = self._ids(_BREAK.join(some))
-            cuts = np.flatnonzero(ids == self.mark)
-            begin, end = [0, *(4 * (cuts + 1)).tolist()], [*(4 * cuts).tolist(), 4 * len(ids)]
-            data = ids.tobytes()
-            self.update(zip(some, [data[a:b] for a, b in zip(begin, end)]))
+        plain = word.lower().rstrip(_SIGNS)
+        if not _PLAIN.fullmatch(plain):
+            data = self._bytes(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        elif len(plain) < len(word):
+            data = self[plain] + self[word[len(plain):]]
+        elif plain != word:
+            data = self[plain]
+        else:
+            written = word if word.isascii() else word.encode().decode("latin-1").translate(_UNPRINTED)
+            data = self._bytes([token.id for token in self.tokenizer.model.tokenize(written)])
+        if len(word) <= _MEMO_CHARS:
+            if len(self) >= _MEMO_ENTRIES:
+                self.clear()
+                self[""] = b""
+            self[word] = data
+        return data
+
+    @staticmethod
+    def _bytes(ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts on end, and how many each has."""
-        end = np.uint32(end_id).tobytes()
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        self.learn(set().union(*split))
-        data = [b"".join([*map(self.__getitem__, words), end]) for words in split]
-        return np.frombuffer(b"".join(data), np.uint32), np.array([len(x) // 4 for x in data], np.int64)
+        end = self._bytes([end_id])
+        data = [b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))) + end for text in texts]
+        return np.frombuffer(b"".join(data), "<u4"), np.array([len(x) // 4 for x in data], np.int64)
 
 
 @functools.lru_cache(maxsize=2)
@@ -206,5 +212,6 @@ def read_tokens(spark: SparkSession, path: str, first_rule: int = 1 << 20) -> Da
     starts = (files.select("shard", "block", total.alias("n"))
               .withColumn("within", F.sum("n").over(within) - F.col("n"))
               .join(shards, "shard").select("shard", "block", (F.col("before") + F.col("within")).alias("start")))
+    starts = store(starts, "starts")  # one short row per block: its size shows that it needn't be shuffled
     return files.join(starts, ["shard", "block"]).mapInArrow(
         run, "doc_id long, start long, n_tokens long, ids binary")
