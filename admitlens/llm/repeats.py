@@ -10,10 +10,11 @@ Sampling keeps the first round small. Of all positions in a window of
 least hash takes part (its anchor). Equal windows have their anchor at the
 same place, so a window can only repeat if its anchor's prefix does. An anchor
 stands for up to ``length / 2 + 1`` neighbouring windows (a cell). What all
-windows of a cell share (its core) must repeat for any of them to repeat. If all
-cells with one core also cover the same bytes, each of their windows repeats.
-Other cells are cut into smaller ones, whose cores are longer, down to single
-windows, whose core is the whole window.
+windows of a cell share (its core) must repeat for any of them to repeat. If the
+bytes that they cover repeat too, each of them does. Cells whose core repeats
+with other bytes around it are cut into smaller ones, whose cores are longer,
+down to single windows, whose core is the whole window; of cells that cover the
+same, one goes on for the others to be compared with.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from admitlens.llm.tables import store, store_bucketed
 from admitlens.llm.texts import SLICE_BYTES, RollingHash, buffers, slices
 
 KEY = ["_key", "_check"]
-_CELL = 10
+_CELL = 16
 
 
 def _anchors(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -133,31 +134,28 @@ def _cell_names(length: int, width: int):
 
 
 def _cut(length: int):
+    """Take the bytes covered by repeated windows out of each text; a span is its first window and how many follow."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept, removed, spans = [], [], []
-            for text, found in zip(batch.column("_text"), batch.column("_spans")):
-                data = text.as_py()
-                pieces, at, gone, runs = [], 0, 0, 0
-                end = -1
-                for begin, reach in found.as_py() or ():
-                    stop = begin + reach
-                    if begin > end:
-                        pieces.append(data[at:begin])
-                        runs += 1
-                        gone += stop - begin
-                    else:
-                        gone += max(0, stop - end)
-                    end = at = max(end, stop)
-                pieces.append(data[at:])
-                kept.append(b"".join(pieces))
-                removed.append(gone)
-                spans.append(runs)
-            rest = [batch.column(i) for i, name in enumerate(batch.schema.names) if name not in ("_text", "_spans")]
-            names = [name for name in batch.schema.names if name not in ("_text", "_spans")]
-            yield pa.RecordBatch.from_arrays(
-                [*rest, pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())],
-                names=[*names, "kept", "n_removed", "n_spans"])
+        for batch in slices(batches, "_text"):
+            data, starts = buffers(batch.column("_text"))
+            lists = batch.column("_spans")
+            spans = lists.flatten().to_numpy(zero_copy_only=False)
+            base = np.repeat(starts[:-1], lists.value_lengths().fill_null(0).to_numpy())
+            begin = base + spans // (length + 1)
+            edges = (np.bincount(begin, minlength=len(data) + 1)
+                     - np.bincount(begin + spans % (length + 1) + length, minlength=len(data) + 1))
+            gone = np.cumsum(edges[:-1]) > 0
+            first = gone.copy()
+            first[1:] &= ~gone[:-1]
+            inner = starts[:-1][starts[:-1] < len(data)]
+            first[inner] = gone[inner]
+            removed, runs = (np.diff(np.concatenate([[0], np.cumsum(x)])[starts]) for x in (gone, first))
+            left = np.concatenate([[0], np.cumsum(np.diff(starts) - removed)]).astype(np.int64)
+            kept = pa.Array.from_buffers(pa.large_binary(), len(removed),
+                                         [None, pa.py_buffer(left), pa.py_buffer(data[~gone])]).cast(pa.binary())
+            rest = [name for name in batch.schema.names if name not in ("_text", "_spans")]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, rest), kept, pa.array(removed), pa.array(runs)],
+                                             names=[*rest, "kept", "n_removed", "n_spans"])
 
     return run
 
@@ -198,17 +196,18 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, id_col: str = "d
         places = active.groupBy(*KEY).agg(F.collect_set("place").alias("places"))
         rows = dealt.select(*KEY, "_text").join(places.hint("shuffle_hash"), KEY).mapInArrow(
             _cell_names(length, width), f"{key}, core long, cover long, cover2 long, place long")
-        names = (rows.groupBy("core")
-                 .agg(F.count(F.lit(1)).alias("n"), *(f(c).alias(f"{k}_{c}") for c in ("cover", "cover2")
-                                                      for k, f in (("min", F.min), ("max", F.max))))
-                 .filter("n > 1")
-                 .select("core", F.expr("min_cover = max_cover and min_cover2 = max_cover2").alias("same")))
-        cells = store(rows.select(*KEY, "core", "place").join(names, "core").select(*KEY, "place", "same"), "cells")
+        covers = rows.groupBy("core", "cover", "cover2").agg(
+            F.count(F.lit(1)).alias("n"), F.min(F.struct(*KEY, "place")).alias("first"))
+        cores = covers.groupBy("core").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("kinds"))
+        covers = covers.join(cores.filter("total > 1"), "core")
+        cells = store(rows.join(covers, ["core", "cover", "cover2"]).select(
+            *KEY, "place", (F.col("n") > 1).alias("same"),
+            ((F.col("kinds") > 1) & ((F.col("n") == 1) | (F.struct(*KEY, "place") == F.col("first")))).alias("open")), "cells")
         low = F.expr("place div 16")
         settled.append(cells.filter("same").select(*KEY, low.alias("low"), (low + F.expr("place % 16")).alias("high")))
-        active = cells.filter("not same")
-    settled = functools.reduce(DataFrame.union, settled).select(*KEY, F.array("low", F.col("high") - F.col("low") + length).alias("span"))
-    spans = settled.groupBy(*KEY).agg(F.sort_array(F.collect_list("span")).alias("_spans"))
+        active = cells.filter("open")
+    settled = functools.reduce(DataFrame.union, settled).select(*KEY, (F.col("low") * (length + 1) + F.col("high") - F.col("low")).alias("span"))
+    spans = settled.groupBy(*KEY).agg(F.collect_list("span").alias("_spans"))
     kind = docs.schema[id_col].dataType.simpleString()
     return (dealt.join(spans, KEY, "left")
             .select(id_col, F.length("_text").cast("long").alias("n_bytes"), "_text", "_spans")
