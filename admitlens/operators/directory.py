@@ -10,7 +10,7 @@ from admitlens.functions.text import trim_unicode
 
 
 def infer_province(name: Column) -> Column:
-    return rules.first_keyword(F.lower(name), rules.flatten(rules.PROVINCE_KEYWORDS), rules.DEFAULT_PROVINCE)
+    return rules.first_keyword(F.lower(name), rules.PROVINCE_KEYWORDS, rules.DEFAULT_PROVINCE)
 
 
 def infer_school_type(name: Column) -> Column:
@@ -19,12 +19,8 @@ def infer_school_type(name: Column) -> Column:
 
 
 def infer_region(province: Column) -> Column:
-    """Region of the first listed province where either text contains the other; null if none."""
-    out = None
-    for p, region in rules.PROVINCE_REGIONS:
-        cond = province.contains(p) | F.lit(p).contains(province)
-        out = F.when(cond, region) if out is None else out.when(cond, region)
-    return out
+    """Region of the province or town that the text names; null if it is empty or names none."""
+    return rules.first_keyword(F.lower(province), [(word, rules.PROVINCE_REGIONS[p]) for word, p in rules.PROVINCE_KEYWORDS])
 
 
 def build_school_directory(clean_ordered: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ Everything downstream is relational over those rows.
 
 from __future__ import annotations
 
+import functools
 import html as htmllib
 import re
 import unicodedata
@@ -18,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from admitlens.functions.text import nfc
+
 BASE_URL = "https://diemchuan.example"
 SITE_HOST = "diemchuan.example"
 
@@ -133,16 +136,20 @@ def _element_parser():
     class _PageParser(HTMLParser):
         """Collects cells, links, headings and class-tagged fields with their positions."""
 
+        VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+        HEADINGS = {"h1", "h2", "h3", "h4"}
+        CARD = re.compile(r"(?:^|[\s_-])(?:card|item|school|truong)(?:\s|$)")
+
         def __init__(self):
             super().__init__(convert_charrefs=True)
             self.rows: list[dict] = []
             self.pos = 0
             self.tables: list[dict] = []
-            self.n_tables = 0
+            self.n_tables = self.n_cards = 0
             self.cell = None
             self.link = None
             self.heading = None
-            self.cards: list[tuple[str, str, list[str]]] = []
+            self.open: list[dict] = []
 
         def _emit(self, **kw):
             self.pos += 1
@@ -169,15 +176,46 @@ def _element_parser():
                 t["col"] += 1
                 self.cell = {"tag": tag, "parts": [], "view": [], "href": None, "t": t}
             elif tag == "a":
-                self.link = {"href": a.get("href"), "parts": []}
-            elif tag in ("h1", "h2", "h3", "h4"):
+                self._close_link()
+                self.link = {"href": a.get("href"), "parts": [], "cell": self.cell}
+            elif tag in self.HEADINGS:
                 self.heading = {"tag": tag, "parts": []}
-            cls = a.get("class")
-            if cls and tag not in ("table", "tr", "td", "th"):
-                self.cards.append((tag, cls, []))
+            if tag not in self.VOID:
+                self._open(tag, a.get("class"))
+
+        def _open(self, tag, css_class):
+            """Keep track of open elements; the outermost one that is classed as a card numbers those inside it."""
+            if self.open and self.open[-1]["tag"] == tag and tag in ("li", "p"):
+                self._close(len(self.open) - 1)
+            card = self.open[-1]["card"] if self.open else None
+            told = css_class if tag not in ("table", "tr", "td", "th") else None
+            keep = bool(told) or (card is not None and tag in self.HEADINGS)
+            if card is None and told and self.CARD.search(told.lower()):
+                card = self.n_cards
+                self.n_cards += 1
+            self.open.append({"tag": tag, "class": told, "card": card, "parts": [] if keep else None})
+
+        def _close(self, depth):
+            """End the open elements from this depth on, the innermost first."""
+            while len(self.open) > depth:
+                e = self.open.pop()
+                if e["parts"] is not None:
+                    self._emit(element="card", tag=e["tag"], css_class=e["class"], parent_table=e["card"],
+                               text=_clean("".join(e["parts"])))
+
+        def _close_link(self):
+            """A link ends at its end tag, at the next link, with its cell or with the page."""
+            if self.link is not None:
+                link, self.link = self.link, None
+                self._emit(element="link", tag="a", text=_clean("".join(link["parts"])), href=link["href"],
+                           table_index=self.tables[-1]["index"] if self.tables else None)
+                if self.cell is not None and self.cell["href"] is None:
+                    self.cell["href"] = link["href"]
 
         def _close_cell(self):
             if self.cell is not None:
+                if self.link is not None and self.link["cell"] is self.cell:
+                    self._close_link()
                 c, t = self.cell, self.cell["t"]
                 text = _clean("".join(c["parts"]))
                 view = _clean("".join(c["view"]))
@@ -192,20 +230,14 @@ def _element_parser():
             elif tag == "table" and self.tables:
                 self._close_cell()
                 self.tables.pop()
-            elif tag == "a" and self.link is not None:
-                text = _clean("".join(self.link["parts"]))
-                self._emit(element="link", tag="a", text=text, href=self.link["href"],
-                           table_index=self.tables[-1]["index"] if self.tables else None)
-                if self.cell is not None:
-                    if self.cell["href"] is None:
-                        self.cell["href"] = self.link["href"]
-                self.link = None
+            elif tag == "a":
+                self._close_link()
             elif self.heading is not None and tag == self.heading["tag"]:
                 self._emit(element="heading", tag=tag, text=_clean("".join(self.heading["parts"])))
                 self.heading = None
-            if self.cards and self.cards[-1][0] == tag:
-                ctag, cls, parts = self.cards.pop()
-                self._emit(element="card", tag=ctag, css_class=cls, text=_clean("".join(parts)))
+            depth = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i]["tag"] == tag), None)
+            if depth is not None:
+                self._close(depth)
 
         def handle_data(self, data):
             if self.cell is not None:
@@ -217,12 +249,15 @@ def _element_parser():
                 self.link["parts"].append(data)
             if self.heading is not None:
                 self.heading["parts"].append(data)
-            for _, _, parts in self.cards:
-                parts.append(data)
+            for e in self.open:
+                if e["parts"] is not None:
+                    e["parts"].append(data)
 
         def close(self):
             super().close()
             self._close_cell()
+            self._close_link()
+            self._close(0)
 
 
     def _parse_batches(batches):
@@ -238,7 +273,7 @@ def _element_parser():
                     p.close()
                     rows = p.rows
                 except Exception as e:  # a broken page gives an error row, not a failed task
-                    rows = [dict(element="error", position=0, error=str(e)[:500])]
+                    rows = [dict(element="error", position=0, error=str(e))]
                 for r in rows:
                     r["page_id"] = int(pid)
                     out.append(r)
@@ -338,25 +373,12 @@ def extract_cutoff_details(elements: DataFrame, tables: DataFrame, min_score: fl
         field("subject_combination").alias("subject_combination_raw"), field("note").alias("note_raw"),
         field("major", "href").alias("major_detail_url"))
     return rows.filter(F.col("major_name_raw").isNotNull()).select(
-        "page_id", F.col("source_row_stt").try_cast("int").alias("source_row_stt"), "major_name_raw",
+        "page_id", F.col("row_index").alias("source_row"),
+        F.col("source_row_stt").try_cast("int").alias("source_row_stt"), "major_name_raw",
         "cutoff_score_raw", "education_level_raw", "subject_combination_raw", "note_raw",
         "major_detail_url")
 
 
-def page_status(pages: DataFrame, elements: DataFrame, tables: DataFrame, rows: DataFrame) -> DataFrame:
-    """parsed / empty (no table and 'đang cập nhật') / schema_error / failed (no document), per page."""
-    n = rows.groupBy("page_id").agg(F.count(F.lit(1)).alias("n_rows"))
-    has_t = tables.select("page_id").distinct().withColumn("has_table", F.lit(True))
-    j = pages.select("page_id", "html").join(n, "page_id", "left").join(has_t, "page_id", "left")
-    updating = F.lower(F.coalesce(F.col("html"), F.lit(""))).contains("đang cập nhật")
-    status = (F.when(~is_document(F.col("html")) & ~F.coalesce(F.col("html"), F.lit("")).contains("<"), "failed")
-              .when(F.col("n_rows") > 0, "parsed")
-              .when(F.col("has_table").isNull() & updating, "empty")
-              .otherwise("schema_error"))
-    return j.select("page_id", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
-                    status.alias("status"))
-
-
 def _table_rows(elements: DataFrame, tables: DataFrame, fields: list[str]) -> DataFrame:
     """Data rows of the chosen tables, one column per detected field (cell text), plus the first link."""
     cells = (elements.filter((F.col("element") == "cell") & (F.col("row_index") > 0))
@@ -367,11 +389,12 @@ def _table_rows(elements: DataFrame, tables: DataFrame, fields: list[str]) -> Da
     return cells.groupBy("page_id", "table_index", "row_index").agg(*aggs)
 
 
-def extract_school_index(elements: DataFrame, tables: DataFrame, min_score: float = 0.75) -> DataFrame:
+def extract_school_index(elements: DataFrame, tables: DataFrame, listings: DataFrame,
+                         min_score: float = 0.75) -> DataFrame:
     """Listing rows (ordinal, name, code, province, detail URL) and a status row per listing page.
 
     Header rows, rows of fewer than two cells and nameless rows are skipped;
-    a listing page without a usable table gets status 'schema_error'.
+    a page of ``listings`` (their ids) without a usable table gets status 'schema_error'.
     """
     ok = tables.filter((F.col("kind") == "school_index") & (F.col("score") >= min_score)
                        & F.array_contains(F.map_keys("columns"), "university"))
@@ -385,9 +408,7 @@ def extract_school_index(elements: DataFrame, tables: DataFrame, min_score: floa
                       F.when(F.col("href").startswith("/"), F.concat(F.lit(BASE_URL), F.col("href")))
                       .otherwise(F.col("href")).alias("detail_url"),
                       F.lit("parsed").alias("status"))
-    listing = elements.filter(F.col("element") == "heading").select("page_id").distinct()
-    bad = (listing.join(ok.select("page_id"), "page_id", "left_anti")
-           .join(tables.filter(F.col("kind") == "cutoff_detail").select("page_id"), "page_id", "left_anti"))
+    bad = listings.select("page_id").distinct().join(out.select("page_id"), "page_id", "left_anti")
     errors = bad.select("page_id", F.lit(None).cast("int").alias("source_stt"),
                         *[F.lit(None).cast("string").alias(c) for c in
                           ["university_name_raw", "university_code_raw", "province_raw", "detail_url"]],
@@ -395,16 +416,14 @@ def extract_school_index(elements: DataFrame, tables: DataFrame, min_score: floa
     return out.unionByName(errors)
 
 
-GROUP_CODE = r"[A-D]\d{2}"
+GROUP_CODE = r"\b[A-Z]\d{2}\b"
 
 
-def extract_positional_cutoffs(elements: DataFrame, default_year: int = 2025, default_group: str = "A00",
-                               quota: int | None = None) -> DataFrame:
+def extract_positional_cutoffs(elements: DataFrame, default_year: int = 2025, quota: int | None = None) -> DataFrame:
     """First table of each page read positionally: cell 0 major, 1 groups, 2 score.
 
     Rows whose score is not a number in [10, 30] (adverts, headers) are
-    dropped; one row per subject-group code found (``default_group`` when
-    none). The year comes from the first h3 naming one, else ``default_year``.
+    dropped; one row per subject-group code found, or one without a group. The year comes from the first h3 naming one, else ``default_year``.
     """
     first_table = (elements.filter(F.col("element") == "cell").groupBy("page_id")
                    .agg(F.min("table_index").alias("table_index")))
@@ -415,7 +434,7 @@ def extract_positional_cutoffs(elements: DataFrame, default_year: int = 2025, de
     score = F.regexp_replace(F.col("c2"), ",", ".").try_cast("double")
     rows = rows.withColumn("score", score).filter(F.col("score").between(10, 30))
     codes = F.regexp_extract_all(F.upper(F.coalesce(F.col("c1"), F.lit(""))), F.lit(f"({GROUP_CODE})"), 1)
-    rows = rows.withColumn("groups", F.when(F.size(codes) > 0, codes).otherwise(F.array(F.lit(default_group))))
+    rows = rows.withColumn("groups", F.when(F.size(codes) > 0, F.array_distinct(codes)).otherwise(F.array(F.lit(None).cast("string"))))
     years = (elements.filter((F.col("element") == "heading") & (F.col("tag") == "h3"))
              .select("page_id", "position", F.regexp_extract("text", r"(20\d{2})", 1).alias("y"))
              .filter(F.col("y") != "").groupBy("page_id").agg(F.min_by("y", "position").cast("int").alias("year")))
@@ -427,14 +446,14 @@ def extract_positional_cutoffs(elements: DataFrame, default_year: int = 2025, de
 
 
 def extract_yearly_sections(elements: DataFrame, spark) -> DataFrame:
-    """Pair each h2/h3 heading naming a year 2020-2025 with the next table before another heading.
+    """Pair each h2/h3 heading naming a year with the next table before another heading.
 
-    Columns are assigned by keyword (the last matching header wins), only the
-    first subject group is kept, and scores must lie in [10, 30].
+    Columns are assigned by keyword (the last matching header wins), a row with
+    several subject groups gives one row for each, and scores must lie in [10, 30].
     """
     heads = (elements.filter((F.col("element") == "heading") & F.col("tag").isin("h2", "h3"))
              .select("page_id", F.col("position").alias("h_pos"),
-                     F.regexp_extract("text", r"(202[0-5])", 1).alias("y")))
+                     F.regexp_extract("text", r"\b(20\d{2})\b", 1).alias("y")))
     nxt = heads.withColumn("h_next", F.lead("h_pos").over(Window.partitionBy("page_id").orderBy("h_pos")))
     starts = (elements.filter(F.col("element") == "cell").groupBy("page_id", "table_index")
               .agg(F.min("position").alias("t_pos")))
@@ -453,9 +472,9 @@ def extract_yearly_sections(elements: DataFrame, spark) -> DataFrame:
         F.max(F.when(F.col("col_index") == F.col(f), F.col("text_without_view" if f == "major" else "text")))
         .alias(f"v_{f}") for f in keywords])
     score = F.regexp_replace("v_score", ",", ".").try_cast("double")
-    group = F.regexp_extract(F.upper(F.coalesce("v_group", F.lit(""))), r"([A-Z]\d{2})", 1)
+    groups = F.array_distinct(F.regexp_extract_all(F.upper(F.coalesce("v_group", F.lit(""))), F.lit(f"({GROUP_CODE})"), 1))
     return (rows.select("page_id", F.col("y").cast("int").alias("year"), F.col("v_major").alias("major_name"),
-                        F.when(group != "", group).alias("subject_group"), score.alias("admission_score"))
+                        F.explode_outer(groups).alias("subject_group"), score.alias("admission_score"))
             .filter(F.col("major_name").isNotNull() & F.col("admission_score").between(10, 30)))
 
 
@@ -515,26 +534,60 @@ def extract_cutoff_tables(elements: DataFrame) -> DataFrame:
 def extract_school_cards(elements: DataFrame) -> DataFrame:
     """School name, code and province from class-tagged cards, with inferred region and type.
 
-    Card fields are class-tagged elements grouped by their outermost tagged
-    ancestor (carried in ``parent_table`` for card rows); a field's class
-    names its role ('name', 'code', 'province' or 'location'). Nameless cards
-    are dropped.
+    A card is an element classed as a card, item or school; ``parent_table``
+    numbers the cards of a page. The class of an element in it tells its role in
+    English or Vietnamese; without a classed name, the card's heading is the
+    name. Nameless cards are dropped.
     """
     from admitlens.operators.directory import infer_region, infer_school_type
-    fields = elements.filter(F.col("element") == "card").select(
-        "page_id", F.col("parent_table").alias("card"), F.lower("css_class").alias("c"), "text", "position")
-
-    def role(*names: str) -> Column:
-        hit = None
-        for n in names:
-            cond = F.col("c").contains(n)
-            hit = cond if hit is None else hit | cond
+    fields = elements.filter((F.col("element") == "card") & F.col("parent_table").isNotNull()).select(
+        "page_id", F.col("parent_table").alias("card"), F.lower("css_class").alias("c"), "tag", "text", "position")
+
+    def first(hit: Column) -> Column:
+        hit = hit & F.col("text").isNotNull()
         return F.min_by(F.when(hit, F.col("text")), F.when(hit, F.col("position")))
 
     cards = fields.groupBy("page_id", "card").agg(
-        role("name").alias("school_name"), role("code").alias("school_code"),
-        role("province", "location").alias("province"))
+        F.coalesce(first(F.col("c").rlike(r"name|ten-truong")), first(F.col("tag").rlike(r"^h\d$"))).alias("school_name"),
+        first(F.col("c").rlike(r"code|ma-truong")).alias("school_code"),
+        F.regexp_replace(first(F.col("c").rlike(r"province|location|tinh|dia-chi")), r"^(?i:tỉnh|thành phố)\s+", "")
+        .alias("province"))
     cards = cards.filter(F.col("school_name").isNotNull())
     return cards.select("page_id", "card", "school_name", F.upper("school_code").alias("school_code"),
-                        "province", infer_region(F.coalesce("province", F.lit(""))).alias("region"),
+                        "province", infer_region(F.col("province")).alias("region"),
                         infer_school_type(F.col("school_name")).alias("school_type"))
+
+
+def detail_page_status(pages: DataFrame) -> DataFrame:
+    """Whether each fetched school page was parsed, is empty, has an unknown layout or failed, and its cutoff lines.
+
+    A table's fields are told by words in its first row. The best table is the
+    first with the most fields; with four or more, the major among them, the page
+    counts as parsed, or as empty if no later row of the table names a major.
+    """
+    words = {"ordinal": ["stt", "số thứ tự"], "major": ["ngành"], "score": ["điểm"], "level": ["hệ", "loại hình"],
+             "groups": ["khối", "tổ hợp"], "note": ["ghi chú", "chú thích"]}
+    pages = pages.filter(F.regexp_replace("url", r"[?#].*$", "").rlike(r"^(?:[a-zA-Z]+://[^/]*)?/diem-chuan/.*-[A-Za-z0-9]+\.html$"))
+    cells = explode_pages(pages).filter(F.col("element") == "cell")
+    head = F.col("row_index") == 0
+    text = F.lower("text")
+    has = {f: F.max(F.when(head, F.coalesce(functools.reduce(Column.__or__, (text.contains(w) for w in ws)), F.lit(False))))
+           for f, ws in words.items()}
+    major = functools.reduce(Column.__or__, (text.contains(w) for w in words["major"]))
+    tables = cells.groupBy("page_id", "table_index").agg(
+        *(h.alias(f) for f, h in has.items()), F.min(F.when(head & major, F.col("col_index"))).alias("at"),
+        F.collect_list(F.when((F.col("row_index") > 0) & F.col("text_without_view").isNotNull(), F.col("col_index"))).alias("filled"))
+    n_fields = functools.reduce(Column.__add__, (F.coalesce(F.col(f).cast("int"), F.lit(0)) for f in words))
+    lines = F.size(F.filter("filled", lambda c: c == F.col("at"))).cast("long")
+    best = tables.groupBy("page_id").agg(F.max(F.struct(
+        n_fields.alias("n"), (-F.col("table_index")).alias("first"), F.coalesce("major", F.lit(False)).alias("major"),
+        lines.alias("lines"))).alias("t"))
+    document = F.lower(F.substring(F.regexp_replace("html", r"^\s+", ""), 1, 14))
+    ok = (F.col("http_status") == 200) & (document.startswith("<!doctype html") | document.startswith("<html"))
+    usable = F.coalesce((F.col("t.n") >= 4) & F.col("t.major"), F.lit(False))
+    updating = F.lower(nfc(F.regexp_replace("html", r"(?s)<script.*?</script>|<[^>]*>", " "))).contains("đang cập nhật")
+    status = (F.when(~F.coalesce(ok, F.lit(False)), "failed").when(usable & (F.col("t.lines") > 0), "parsed")
+              .when(usable | updating, "empty").otherwise("schema_error"))
+    return (pages.join(best, "page_id", "left").withColumn("status", status)
+            .select("page_id", "url", "status", F.when(F.col("status") == "parsed", F.col("t.lines"))
+                    .otherwise(F.lit(0)).cast("long").alias("n_lines")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from admitlens.operators import quality as Q
 from admitlens.operators import scraped as S
@@ -75,7 +76,7 @@ def run_export_normalized(spark: SparkSession, d: str, path: str | None = None,
     path = path or new_run_dir(spark, "export")
     S.write_export(S.export_rows(normalized_rows(spark, d)), path, fmt)
     spark.catalog.refreshByPath(path)
-    return S.read_export(spark, path, fmt)
+    return S.read_export(spark, path, fmt).orderBy(F.desc("year"), "university_code", "major_name")
 
 
 def run_score_anomalies(spark, d):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from admitlens.operators import pages as Pg
 from admitlens.operators import scraped as S
+from admitlens.session import materialize
 from admitlens.sources.tables import read_table
 
 
@@ -17,7 +18,7 @@ def _pages(spark, d):
 def registered_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = _pages(spark, data_dir)
     reg = Pg.register_pages(pages)
-    return Pg.explode_pages(pages.join(reg.select("page_id"), "page_id", "left_semi"))
+    return materialize(Pg.explode_pages(pages.join(reg.select("page_id"), "page_id", "left_semi")))
 
 
 def run_register_pages(spark: SparkSession, d: str, registry_path: str | None = None) -> DataFrame:
@@ -67,7 +68,7 @@ def run_crawl_pages_to_cutoffs(spark: SparkSession, d: str) -> DataFrame:
     """Whole scrape job: register, parse, extract raw cutoffs, fingerprint-dedupe, normalize and export."""
     pages = _pages(spark, d)
     reg = Pg.register_pages(pages)
-    el = Pg.explode_pages(pages.join(reg.select("page_id"), "page_id", "left_semi"))
+    el = materialize(Pg.explode_pages(pages.join(reg.select("page_id"), "page_id", "left_semi")))
     raw = Pg.extract_cutoff_details(el, Pg.detect_tables(el, spark))
     heads = el.filter((F.col("element") == "heading") & (F.col("tag") == "h1")) \
         .groupBy("page_id").agg(F.min_by("text", "position").alias("university_name_raw"))
@@ -76,8 +77,7 @@ def run_crawl_pages_to_cutoffs(spark: SparkSession, d: str) -> DataFrame:
                       F.when(code != "", code).alias("university_code_raw"),
                       F.col("fetched_at").alias("crawled_at")).join(heads, "page_id", "left")
     rows = raw.join(meta, "page_id").withColumn(
-        "cutoff_raw_id", F.md5(F.concat_ws("|", F.col("page_id").cast("string"),
-                                            F.col("source_row_stt").cast("string"), "major_name_raw")))
+        "cutoff_raw_id", F.concat_ws("-", F.col("page_id").cast("string"), F.col("source_row").cast("string")))
     kept = S.dedupe_by_fingerprint(rows.withColumn("university_code_raw", F.col("university_code_raw")))
     rows = rows.join(kept.select("cutoff_raw_id"), "cutoff_raw_id", "left_semi")
     unis = meta.select(F.col("page_id").cast("string").alias("university_raw_id"), "university_name_raw",
@@ -88,7 +88,13 @@ def run_crawl_pages_to_cutoffs(spark: SparkSession, d: str) -> DataFrame:
 
 def run_extract_school_index(spark, d):
     el = registered_elements(spark, d)
-    return Pg.extract_school_index(el, Pg.detect_tables(el, spark))
+    path = F.regexp_replace(Pg.canonical_url(F.col("url")), r"^[a-z]+://[^/]*", "")
+    listings = Pg.register_pages(_pages(spark, d)).filter(path.rlike(r"^/diem-chuan-dai-hoc-nam-\d{4}(-page\d+)?$"))
+    return Pg.extract_school_index(el, Pg.detect_tables(el, spark), listings)
+
+
+def run_detail_page_status(spark, d):
+    return Pg.detail_page_status(_pages(spark, d))
 
 
 def run_extract_positional_cutoffs(spark, d):

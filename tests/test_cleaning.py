@@ -33,22 +33,16 @@ def test_odd_tables_match_duckdb_sql(spark, data_root):
 
 
 def test_dirty_rows(spark):
-    # Made-up dirty lines: padded abbreviated school, coded major, spaced group, decimal comma.
+    # Made up for the test: each line has other faults, two of them too many to keep it.
     df = raw(spark, [
-        (1, "BKH", "  ĐH Bách khoa HN ", None, "7480201 - Công nghệ thông tin", "a 00", "27,0", "200",
-         None, "2024", None, None),
-        (2, None, None, None, "Kinh tế", "A01", "35", None, None, "2024", None, None),
-        (3, "NEU", "Kinh tế Quốc dân", None, "", "D01", None, None, None, "2024", None, None),
+        (1, "HVT", "HV Thủy lợi Sông Mã  ", None, "7620110 – Khoa học cây trồng", " b00 ", " 17,45 ", "1.050",
+         "Học bạ", " 2022", None, None),
+        (2, "HVT", "HV Thủy lợi Sông Mã", None, "Chăn nuôi", "B00", "30,01", "40", None, "2022", None, None),
+        (3, "HVT", "nan", None, "Chăn nuôi", "B00", "16", "40", None, "2022", None, None),
     ])
-    rows = clean_cutoffs(df).collect()
-    assert len(rows) == 1
-    r = rows[0]
-    assert r.school_name == "Đại học Bách khoa HN"
-    assert r.major_name == "Công nghệ thông tin"
-    assert r.subject_group == "A00"
-    assert r.admission_score == Decimal("27.00")
-    assert r.quota == 200
-    assert r.admission_method == "Xét điểm thi THPT"
+    assert [(r.school_name, r.major_name, r.subject_group, r.admission_score, r.quota, r.admission_method, r.year)
+            for r in clean_cutoffs(df).collect()] == [
+        ("Học viện Thủy lợi Sông Mã", "Khoa học cây trồng", "B00", Decimal("17.45"), 1050, "Học bạ", 2022)]
 
 
 def test_invalid_first_row_evicts_valid_repeat(spark):

@@ -9,23 +9,22 @@ CLEAN = ("school_code string, school_name string, major_code string, major_name
 
 
 def test_feature_values(spark):
+    # Made up for the test. Percentages are the change over the score of the year before.
     from decimal import Decimal as D
-    rows = [("BKH", "BKH", None, "Công nghệ thông tin", "A00", D("27.04"), 200, "m", 2023, None, None),
-            ("NEU", "NEU", None, "Kinh tế", "A01", D("26.50"), 300, "m", 2023, None, None),
-            ("BKH", "BKH", None, "Công nghệ thông tin", "A00", D("26.80"), 210, "m", 2024, None, None),
-            ("NEU", "NEU", None, "Kinh tế", "A01", D("26.00"), 310, "m", 2024, None, None),
-            ("FTU", "FTU", None, "Kinh tế", "D01", D("25.50"), 150, "m", 2024, None, None),
-            ("T", "T", None, "Sư phạm Vật lý", "A00", D("15.56"), None, "m", 2023, None, None),
-            ("T", "T", None, "Sư phạm Vật lý", "A00", D("16.06"), None, "m", 2024, None, None)]
+    series = {"Trường Sông": ("Điều dưỡng", "B00", {2021: "20.00", 2022: "21.50"}),
+              "Trường Núi": ("Ngôn ngữ Nga", "D02", {2021: "24.00", 2022: "18.00"}),
+              "Trường Biển": ("Thú y", "B00", {2022: "18.10"})}
+    rows = [(None, school, None, major, group, D(score), None, "m", year, None, None)
+            for school, (major, group, scores) in series.items() for year, score in scores.items()]
     f = {(r.school_name, r.year): r for r in add_features(spark.createDataFrame(rows, CLEAN)).collect()}
-    assert float(f[("BKH", 2024)].delta_score) == -0.24 and float(f[("BKH", 2024)].delta_score_pct) == -0.89
-    assert f[("BKH", 2024)].score_trend == "Ổn định"
-    assert float(f[("NEU", 2024)].delta_score_pct) == -1.89 and f[("NEU", 2024)].score_trend == "Giảm"
-    assert f[("T", 2024)].score_trend == "Tăng"
-    assert f[("T", 2024)].major_group == "Kỹ thuật - Công nghệ"
-    assert [f[(s, 2024)].rank_in_year for s in ("BKH", "NEU", "FTU", "T")] == [1, 2, 3, 4]
-    assert f[("BKH", 2023)].competition_level == "Rất cao"
-    assert f[("NEU", 2023)].score_trend == "Không xác định"
+    got = {k: (r.delta_score and float(r.delta_score), r.delta_score_pct and float(r.delta_score_pct), r.score_trend,
+               r.major_group, r.rank_in_year) for k, r in f.items()}
+    health, arts, farm = "Y - Dược", "Nghệ thuật - Nhân văn", "Nông - Lâm - Ngư"
+    assert got == {("Trường Sông", 2021): (None, None, "Không xác định", health, 2),
+                   ("Trường Sông", 2022): (1.5, 7.5, "Tăng", health, 1),
+                   ("Trường Núi", 2021): (None, None, "Không xác định", arts, 1),
+                   ("Trường Núi", 2022): (-6.0, -25.0, "Giảm", arts, 3),
+                   ("Trường Biển", 2022): (None, None, "Không xác định", farm, 2)}
 
 
 def test_major_group_default(spark):
@@ -49,17 +48,17 @@ def _report(spark, rows):
 
 
 def test_recommendation_order_and_bands(spark):
+    # Made up for the test: a total of 20 against higher and lower cutoffs.
     from decimal import Decimal as D
-    rep = _report(spark, [("A", "m1", "A00", 2024, D("27.04"), "g", "B", "Công lập"),
-                          ("B", "m2", "A00", 2024, D("22.00"), "g", "N", "Công lập"),
-                          ("C", "m3", "A00", 2024, D("24.50"), "g", "B", "Tư thục"),
-                          ("D", "m4", "A01", 2024, D("26.50"), "g", "B", "Công lập"),
-                          ("E", "m5", "A00", 2023, D("20.00"), "g", "B", "Công lập")])
-    app = one_applicant(spark, (9.0, 9.0, 9.0), "A00")
-    got = [(r.rank, r.school_name, r.safety_score, r.band) for r in recommend_cohort(rep, app).orderBy("rank").collect()]
-    assert got == [(1, "C", 10.2, "🟢 An toàn"), (2, "B", 22.73, "🟢 An toàn"), (3, "A", -0.15, "🟠 Rủi ro")]
-    app2 = one_applicant(spark, (9.0, 9.0, 9.0), "A00", include_risky=False, region="Bắc")
-    assert [r.school_name for r in recommend_cohort(rep, app2).collect()] == ["C"]
+    cutoffs = {"p": "16.00", "q": "18.50", "r": "20.00", "s": "21.60", "t": "22.50", "u": "10.00"}
+    rep = _report(spark, [(school, "Thú y", "B00", 2022, D(cut), "g", "T" if school in "pq" else "N", "Công lập")
+                          for school, cut in cutoffs.items()] + [("v", "Thú y", "A00", 2022, D("15"), "g", "T", "Công lập")])
+    app = one_applicant(spark, (7.0, 6.0, 7.0), "B00")
+    got = [(r.school_name, r.safety_score, r.band[2:]) for r in recommend_cohort(rep, app).orderBy("rank").collect()]
+    assert got == [("p", 25.0, "An toàn"), ("u", 100.0, "An toàn"), ("r", 0.0, "Tương đối"), ("q", 8.11, "Tương đối"),
+                   ("s", -7.41, "Rủi ro")]
+    careful = one_applicant(spark, (7.0, 6.0, 7.0), "B00", include_risky=False, region="Trung")
+    assert [r.school_name for r in recommend_cohort(rep, careful).orderBy("rank").collect()] == ["p", "q"]
 
 
 def test_cohort_equals_brute_force(spark, sf001):

@@ -15,18 +15,46 @@ def test_canonical_urls(spark):
     assert [r[0] for r in again.select(Pg.canonical_url(F.col("url"))).collect()] == got
 
 
-def test_explode_and_detail_extraction(spark):
-    # Made-up page fragment: six headers, one matched by containment, a view link in the major cell.
-    html = ("<table><tr><th>STT</th><th>Tên ngành</th><th>Điểm chuẩn năm nay</th><th>Tổ hợp</th>"
-            "<th>Ghi chú</th><th>Mã ngành</th></tr><tr><td>1</td><td>Kỹ thuật phần mềm "
-            "<a href='/n/x'>Xem</a></td><td>28.5</td><td>A00, A01</td><td></td><td>7480103</td></tr></table>")
-    pages = spark.createDataFrame([(1, html)], "page_id long, html string")
-    el = Pg.explode_pages(pages)
+def test_details_keep_links_without_end_tags(spark):
+    # Made up for the test: the score stands first, the link in the major's cell is never closed.
+    html = ("<table><thead><tr><td>Điểm trúng tuyển và điểm</td><td>Khối</td><td>Ngành</td><td>TT</td></tr></thead>"
+            "<tr><td>19,25</td><td>H00; V01</td><td>Thiết kế nội thất <a href='/nganh/noi-that'>Xem</td><td>7</td></tr>"
+            "<tr><td>18</td><td>V00</td><td></td><td>8</td></tr></table>")
+    el = Pg.explode_pages(_pages(spark, [(5, html)]))
     rows = Pg.extract_cutoff_details(el, Pg.detect_tables(el, spark)).collect()
-    assert len(rows) == 1
-    r = rows[0]
-    assert r.major_name_raw == "Kỹ thuật phần mềm" and r.cutoff_score_raw == "28.5"
-    assert r.subject_combination_raw == "A00, A01" and r.major_detail_url == "/n/x"
+    assert [(r.source_row_stt, r.major_name_raw, r.cutoff_score_raw, r.subject_combination_raw, r.major_detail_url)
+            for r in rows] == [(7, "Thiết kế nội thất", "19,25", "H00; V01", "/nganh/noi-that")]
+
+
+def test_every_anchor_is_a_link(spark):
+    # Made up for the test: two of three anchors are never closed.
+    html = "<p><a href='/a-page1'>một <a href='/b-page2'>hai</a> và <a href='/c-page3'>ba"
+    links = Pg.explode_pages(_pages(spark, [(1, html)])).filter("element = 'link'").orderBy("position")
+    assert [(r.href, r.text) for r in links.collect()] == [("/a-page1", "một"), ("/b-page2", "hai"), ("/c-page3", "ba")]
+
+
+def test_positional_rows_and_year_sections_keep_all_groups(spark):
+    # Made up for the test: old years, drawing groups, several groups in a row, and a row without any.
+    html = ("<h3>Năm 2019</h3><table><tr><th>Ngành</th><th>Tổ hợp</th><th>Điểm</th></tr>"
+            "<tr><td>Hội họa</td><td>H00, H07</td><td>21,5</td></tr><tr><td>Thể thao</td><td>-</td><td>16</td></tr>"
+            "<tr><td>Quảng cáo</td><td>A00</td><td>liên hệ</td></tr></table>")
+    el = Pg.explode_pages(_pages(spark, [(1, html)]))
+    want = {("Hội họa", "H00", 2019, 21.5), ("Hội họa", "H07", 2019, 21.5), ("Thể thao", None, 2019, 16.0)}
+    for rows in (Pg.extract_positional_cutoffs(el), Pg.extract_yearly_sections(el, spark)):
+        assert {(r.major_name, r.subject_group, r.year, r.admission_score) for r in rows.collect()} == want
+
+
+def test_page_status(spark):
+    # Made up for the test: a page per status, and one that isn't a school page.
+    table = "<table><tr><td>STT</td><td>Ngành</td><td>Khối</td><td>Điểm</td></tr>{}</table>"
+    rows = [("x-AB1.html?t=1", 200, "<html>" + table.format("<tr><td>1</td><td>Dược</td></tr><tr><td>2</td><td></td></tr>")),
+            ("x-AB2.html", 200, " <!DOCTYPE html>" + table.format("")), ("x-AB3.html", 200, "<html>Đang cập nhật"),
+            ("x-AB4.html", 200, "<html><table><tr><td>Điểm</td></tr></table>"), ("x-AB5.html", 404, "<html>"),
+            ("x-AB6.html", 200, None), ("danh-sach", 200, "<html>")]
+    pages = spark.createDataFrame([(i, f"https://diemchuan.example/diem-chuan/{u}", s, h) for i, (u, s, h) in enumerate(rows)],
+                                  "page_id long, url string, http_status int, html string")
+    got = {r.page_id: (r.status, r.n_lines) for r in Pg.detail_page_status(pages).collect()}
+    assert got == {0: ("parsed", 1), 1: ("empty", 0), 2: ("empty", 0), 3: ("schema_error", 0), 4: ("failed", 0), 5: ("failed", 0)}
 
 
 def test_score_scales_groups_methods(spark):
@@ -56,19 +84,16 @@ def _pages(spark, rows):
     return spark.createDataFrame(rows, "page_id long, html string")
 
 
-def test_school_index_and_schema_error(spark):
-    # Made-up listing fragment: ordinal, code, name (linked) and province; a second page has no table.
-    listing = ("<h2>Danh sách trường</h2><table><tr><th>STT</th><th>Mã trường</th><th>Tên trường</th>"
-               "<th>Tỉnh/Thành phố</th></tr><tr><td>1</td><td>QHI</td>"
-               "<td><a href='/diem-chuan/dai-hoc-cong-nghe-QHI.html'>Đại học Công nghệ</a></td>"
-               "<td>Hà Nội</td></tr></table>")
-    empty = "<h2>Danh sách trường</h2><p>Đang cập nhật</p>"
-    pages = _pages(spark, [(1, listing), (2, empty)])
-    el = Pg.explode_pages(pages)
-    out = {r.page_id: r for r in Pg.extract_school_index(el, Pg.detect_tables(el, spark)).collect()}
-    assert out[1].university_code_raw == "QHI" and out[1].province_raw == "Hà Nội"
-    assert out[1].detail_url == "https://diemchuan.example/diem-chuan/dai-hoc-cong-nghe-QHI.html"
-    assert out[1].status == "parsed" and out[2].status == "schema_error"
+def test_listings_without_a_table_are_flagged(spark):
+    # Made up for the test: one listing with its columns reversed, one without a table or heading, and another page.
+    listing = ("<table><tr><td>Tỉnh</td><td>Mã trường</td><td>Trường</td><td>#</td></tr><tr><td>Cà Mau</td><td>zz9</td>"
+               "<td><a href='/diem-chuan/rung-ngap-man-ZZ9.html'>Đại học Rừng Ngập Mặn</a></td><td>31</td></tr></table>")
+    el = Pg.explode_pages(_pages(spark, [(1, listing), (2, "<p>Sắp có</p>"), (3, "<h1>Giới thiệu</h1>")]))
+    out = Pg.extract_school_index(el, Pg.detect_tables(el, spark), spark.createDataFrame([(1,), (2,)], "page_id long"))
+    assert sorted(tuple(r) for r in out.collect()) == [
+        (1, 31, "Đại học Rừng Ngập Mặn", "zz9", "Cà Mau",
+         "https://diemchuan.example/diem-chuan/rung-ngap-man-ZZ9.html", "parsed"),
+        (2, None, None, None, None, None, "schema_error")]
 
 
 def test_pagination_links(spark):
@@ -108,13 +133,33 @@ def test_register_and_archive_are_idempotent(spark):
 
 
 def test_school_cards(spark):
-    # Made-up school cards: one complete, one without a name.
-    html = ("<div class='school-card'><h3 class='school-name'>Trường Đại học Dân lập X</h3>"
-            "<span class='school-code'>abc</span><span class='school-location'>Đà Nẵng</span></div>"
-            "<div class='school-card'><span class='school-code'>ZZZ</span></div>")
-    el = Pg.explode_pages(_pages(spark, [(1, html)]))
-    rows = Pg.extract_school_cards(el).collect()
-    assert len(rows) == 1
-    r = rows[0]
-    assert (r.school_name, r.school_code, r.province, r.region, r.school_type) == \
-        ("Trường Đại học Dân lập X", "ABC", "Đà Nẵng", "Trung", "Tư thục")
+    # Made up for the test: three cards in a classed wrapper, with void tags, a nested block and names as headings.
+    html = ("<div class='items'><div class='school-card'><img class='logo'><h3 class='school-name'>Trường Dân lập Sông Trà</h3>"
+            "<div><span class='school-code'>stx</span></div><br class='x'><p class='location'>Tỉnh Quảng Ngãi</p></div>"
+            "<li class='hot truong-item'><h4>Học viện Hải quân Mũi Né</h4><b class='ma-truong'>HQM</b>"
+            "<li class='hot truong-item'><b class='ma-truong'>NON</b></li></div>")
+    rows = Pg.extract_school_cards(Pg.explode_pages(_pages(spark, [(1, html)]))).orderBy("card").collect()
+    assert [(r.school_name, r.school_code, r.province, r.region, r.school_type) for r in rows] == [
+        ("Trường Dân lập Sông Trà", "STX", "Quảng Ngãi", "Trung", "Tư thục"),
+        ("Học viện Hải quân Mũi Né", "HQM", None, None, "Quân đội/Công an")]
+
+
+def test_every_inferred_province_has_a_region(spark):
+    from admitlens.functions import rules
+    from admitlens.operators.directory import infer_province, infer_region
+    assert len(rules.PROVINCE_REGIONS) == 63
+    df = spark.createDataFrame([(word,) for word, _ in rules.PROVINCE_KEYWORDS] + [("xyz",)], "t string")
+    assert df.filter(infer_region(infer_province(F.col("t"))).isNull()).count() == 0
+    empty = spark.createDataFrame([("",), (None,)], "t string").select(infer_region(F.col("t")))
+    assert [r[0] for r in empty.collect()] == [None, None]
+
+
+def test_long_streaks_cross_partitions(spark):
+    from admitlens.operators.quality import longest_streaks
+    n, first, last = 400_000, 120_000, 253_331
+    pages = spark.range(n).select(F.lit("run").alias("run"), F.col("id").alias("at"),
+                                  (F.col("id").between(first, last) | (F.col("id") % 7 == 0)).alias("bad")).repartition(9)
+    tail = spark.createDataFrame([("all", i, True) for i in range(5)] + [("none", 1, False)], "run string, at long, bad boolean")
+    want = last - first + 1 + int((first - 1) % 7 == 0) + int((last + 1) % 7 == 0)
+    got = {r.run: r.max_streak for r in longest_streaks(pages.union(tail), "run", ["at"], F.col("bad"), 8).collect()}
+    assert got == {"run": want, "all": 5, "none": 0}

@@ -46,6 +46,8 @@ def test_etl_rerun_replaces_partitions(spark, sf001, tmp_path):
     from admitlens.plans.inputs import clean_rows
     only, _, loaded = etl_cutoffs(spark, sf001, years=[2024], skip_warehouse=True, out_dir=str(tmp_path / "y"))
     assert not loaded and only.count() == clean_rows(spark, sf001, [2024]).count() < n1
+    again, _, _ = etl_cutoffs(spark, sf001, years=[2024], skip_warehouse=True, out_dir=out)
+    assert again.count() == only.count()
 
 
 def test_report_from_star_schema_equals_report(spark, sf001, tmp_path):
