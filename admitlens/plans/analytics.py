@@ -58,15 +58,14 @@ def run_recommend_programmes(spark: SparkSession, data_dir: str, scores=(8.0, 8.
                              priority_object: str | None = None, major_group: str | None = None,
                              region: str | None = None, school_type: str | None = None,
                              top_n: int = 20, include_risky: bool = True,
-                             reference_year: int | None = None, with_clusters: bool = True) -> DataFrame:
+                             reference_year: int | None = None) -> DataFrame:
     """Recommendations for one applicant, with the school's cluster and the series forecast."""
-    from admitlens.plans.mining import school_clusters
+    from admitlens.plans.mining import clusters
     report = report_rows(spark, data_dir)
     app = Rec.one_applicant(spark, scores, subject_group, priority_area, priority_object,
                             major_group, region, school_type, include_risky, reference_year)
     recs = Rec.recommend_cohort(report, app, top_n).drop("applicant_id")
-    clusters = school_clusters(spark, data_dir) if with_clusters else None
-    return Rec.enrich(recs, clusters, T.forecast_all(report))
+    return Rec.enrich(recs, clusters(spark, data_dir), T.forecast_all(report))
 
 
 def run_exam_stats(spark, data_dir):
