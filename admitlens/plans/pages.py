@@ -15,8 +15,9 @@ def _pages(spark, d):
     return read_table(spark, d, "fetched_pages")
 
 
-def registered_elements(spark: SparkSession, data_dir: str) -> DataFrame:
-    pages = _pages(spark, data_dir)
+def registered_elements(spark: SparkSession, data_dir: str, table: str = "fetched_pages") -> DataFrame:
+    """Elements of the first fetch of every page; pages are parsed once and the elements written."""
+    pages = read_table(spark, data_dir, table)
     reg = Pg.register_pages(pages)
     return materialize(Pg.explode_pages(pages.join(reg.select("page_id"), "page_id", "left_semi")))
 
@@ -98,16 +99,16 @@ def run_detail_page_status(spark, d):
 
 
 def run_extract_positional_cutoffs(spark, d):
-    return Pg.extract_positional_cutoffs(registered_elements(spark, d))
+    return Pg.extract_positional_cutoffs(registered_elements(spark, d, "site_pages"))
 
 
 def run_extract_yearly_sections(spark, d):
-    return Pg.extract_yearly_sections(registered_elements(spark, d), spark)
+    return Pg.extract_yearly_sections(registered_elements(spark, d, "site_pages"), spark)
 
 
 def run_extract_cutoff_tables(spark, d):
-    return Pg.extract_cutoff_tables(registered_elements(spark, d))
+    return Pg.extract_cutoff_tables(registered_elements(spark, d, "site_pages"))
 
 
 def run_extract_school_cards(spark, d):
-    return Pg.extract_school_cards(registered_elements(spark, d))
+    return Pg.extract_school_cards(registered_elements(spark, d, "site_pages"))
