@@ -85,6 +85,19 @@ def run_exam_vs_cutoff(spark, data_dir):
                             processed_rows(spark, data_dir))
 
 
+def run_exam_vs_cutoff_by_year(spark, data_dir, year: int | None = None):
+    return X.exam_vs_cutoff_by_year(X.exam_stats(read_table(spark, data_dir, "exam_results")),
+                                    processed_rows(spark, data_dir), year)
+
+
+def run_subject_score_spectrum(spark, data_dir):
+    return X.subject_score_spectrum(read_table(spark, data_dir, "exam_results"))
+
+
+def run_cutoff_selectivity(spark, data_dir):
+    return X.cutoff_selectivity(read_table(spark, data_dir, "exam_results"), processed_rows(spark, data_dir))
+
+
 def run_programmes_by_group(spark, data_dir):
     return X.programmes_by_group(processed_rows(spark, data_dir))
 

@@ -79,6 +79,11 @@ def run_export_normalized(spark: SparkSession, d: str, path: str | None = None,
     return S.read_export(spark, path, fmt).orderBy(F.desc("year"), "university_code", "major_name")
 
 
+def run_reconcile_sources(spark, d):
+    from admitlens.operators.reconcile import reconcile_sources
+    return reconcile_sources(clean_rows(spark, d), normalized_rows(spark, d))
+
+
 def run_score_anomalies(spark, d):
     return S.score_anomalies(normalized_rows(spark, d))
 
