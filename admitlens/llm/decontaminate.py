@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from admitlens.llm.tables import KEY, row_key
 from admitlens.llm.texts import PUNCTUATION, mix, slices, words
 
-KEY = ["_key", "_check"]
 
 #: Word positions that count (1) in each seed
 MASKS = ("110111", "1101000011", "100001111", "11111")
@@ -103,7 +103,7 @@ def _check(id_type: pa.DataType):
 
 def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     text = F.coalesce(F.col(text_col), F.lit(""))
-    return docs.withColumns({"_key": F.xxhash64(F.col(id_col), text), "_check": F.crc32(text.cast("binary"))})
+    return docs.select("*", *row_key(id_col, text))
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-KEY = ["_key", "_check"]
+from admitlens.llm.tables import KEY, row_key
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -56,7 +56,7 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     docs = docs.drop("lines_removed", "chunks_removed")
-    keyed = docs.withColumns({"_key": F.xxhash64(F.col(id_col), text), "_check": F.crc32(text.cast("binary"))})
+    keyed = docs.select("*", *row_key(id_col, text))
 
     def parts(rows: DataFrame) -> DataFrame:
         chunk = F.explode(F.filter(_chunks(F.col("_text"), lines_per_chunk),

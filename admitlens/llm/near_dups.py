@@ -16,15 +16,14 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from admitlens.llm.components import connected_components
 from admitlens.llm.sketches import fast_sketches, shingle_sets
-from admitlens.llm.tables import store
+from admitlens.llm.tables import KEY, row_key, store
 from admitlens.llm.texts import mix, slices
 
-KEY = ["_key", "_check"]
 BLOCK_SETS = 256
 
 
@@ -114,7 +113,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     docs = docs.select(F.col(id_col).cast("long").alias("_id"), text.alias("_text"),
-                       F.xxhash64(F.col(id_col), text).alias("_key"), F.crc32(text.cast("binary")).alias("_check"))
+                       *row_key(id_col, text))
     sketches = store(docs.mapInArrow(
         _sketch(words, bands, rows),
         "_id long, _key long, _check long, n_shingles long, node long, bands array<long>"), "sketches")

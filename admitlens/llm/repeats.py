@@ -27,10 +27,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from admitlens.llm.tables import store, store_bucketed
+from admitlens.llm.tables import KEY, row_key, store, store_bucketed
 from admitlens.llm.texts import SLICE_BYTES, RollingHash, buffers, slices
 
-KEY = ["_key", "_check"]
 _CELL = 16
 
 
@@ -174,7 +173,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, id_col: str = "d
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     docs = docs.select(F.col(id_col), text.cast("binary").alias("_text"),
-                       F.xxhash64(F.col(id_col), text).alias("_key"), F.crc32(text.cast("binary")).alias("_check"))
+                       *row_key(id_col, text))
     base = length // 2 + 2
     key = "_key long, _check long"
 

@@ -16,9 +16,7 @@ from re import _parser as regex_parser
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from admitlens.llm.tables import store
-
-KEY = ["_key", "_check"]
+from admitlens.llm.tables import KEY, row_key, store
 
 
 @dataclass(frozen=True)
@@ -135,8 +133,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str =
     other columns are ignored.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    docs = docs.select(F.col(id_col), text.alias("_text"), F.xxhash64(F.col(id_col), text).alias("_key"),
-                       F.crc32(text.cast("binary")).alias("_check"))
+    docs = docs.select(F.col(id_col), text.alias("_text"), *row_key(id_col, text))
     queries = [trigram_query(rule.pattern) for rule in rules]
     trigrams = sorted({t for query in queries for entry in query for option in entry for t in option})
     if trigrams:

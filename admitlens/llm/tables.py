@@ -5,7 +5,16 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Columns that tell rows apart by id and text, also where ids are null or repeated
+KEY = ["_key", "_check"]
+
+
+def row_key(id_col: str, text: Column) -> list[Column]:
+    """The columns of ``KEY`` for a row; equal rows share them, and get equal results."""
+    return [F.xxhash64(F.col(id_col), text).alias("_key"), F.crc32(text.cast("binary")).alias("_check")]
 
 
 def shared_path(spark: SparkSession, name: str) -> str:
