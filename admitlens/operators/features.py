@@ -90,12 +90,13 @@ def add_year_rank(df: DataFrame) -> DataFrame:
 
 
 def add_features(clean: DataFrame) -> DataFrame:
-    """All derived columns, one output row per clean row."""
-    df = clean.select(*CLEAN_COLUMNS)
+    """All derived columns, one output row per clean row; ``ingest_id`` stays where it is given."""
+    order = [c for c in ["ingest_id"] if c in clean.columns]
+    df = clean.select(*order, *CLEAN_COLUMNS)
     df = df.withColumn("major_group", major_group(F.col("major_name")))
     df = df.withColumn("competition_level", competition_level(F.col("admission_score")))
     df = add_deltas(df)
     df = df.withColumn("score_trend", score_trend(F.col("delta_score")))
     df = add_school_average(df)
     df = add_year_rank(df)
-    return df.select(*FEATURE_COLUMNS)
+    return df.select(*order, *FEATURE_COLUMNS)

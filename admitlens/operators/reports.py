@@ -40,8 +40,10 @@ def admission_report(processed: DataFrame, directory: DataFrame) -> DataFrame:
     directory entry with the lowest line number that has its school code,
     else the one with its school name. Both lookups are aggregates keyed by
     code or name and joined with left outer joins; adaptive execution
-    broadcasts them when their runtime size is small.
+    broadcasts them when their runtime size is small. ``ingest_id`` stays where
+    it is given.
     """
+    order = [c for c in ["ingest_id"] if c in processed.columns]
     info = F.struct("line_no", "school_type", "province", "region")
     by_code = (directory.filter(F.col("school_code").isNotNull())
                .groupBy(F.col("school_code").alias("_code"))
@@ -53,7 +55,7 @@ def admission_report(processed: DataFrame, directory: DataFrame) -> DataFrame:
           .join(by_name, processed["school_name"] == by_name["_name"], "left")
           .withColumn("_m", F.coalesce("_by_code", "_by_name")))
     return df.select(
-        *FEATURE_COLUMNS,
+        *order, *FEATURE_COLUMNS,
         F.col("_m.school_type").alias("school_type"),
         F.col("_m.province").alias("province"),
         region_code(F.col("_m.region")).alias("region_code"),

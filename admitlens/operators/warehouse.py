@@ -49,7 +49,10 @@ def seeded_groups(spark: SparkSession) -> DataFrame:
 
 
 def build_star_schema(report: DataFrame) -> dict[str, DataFrame]:
-    """Five dimensions and the fact table from admission report rows."""
+    """Five dimensions and the fact table from admission report rows, which need their ``ingest_id``.
+
+    A major has the code of its first row.
+    """
     spark = report.sparkSession
     region = spark.createDataFrame(rules.REGIONS, "region_code string, region_name string, area string")
     school = (report.groupBy("school_code", "school_name")
@@ -59,7 +62,8 @@ def build_star_schema(report: DataFrame) -> dict[str, DataFrame]:
                       F.col("m.province").alias("province"),
                       F.coalesce("m.region_code", F.lit("UK")).alias("region_code")))
     major = (report.filter(F.col("major_name").isNotNull()).groupBy("major_name")
-             .agg(F.min("major_code").alias("major_code"), F.min("major_group").alias("major_group"))
+             .agg(F.min(F.struct("ingest_id", "major_code")).getField("major_code").alias("major_code"),
+                  F.min("major_group").alias("major_group"))
              .select(surrogate("major_name").alias("major_key"), "major_name",
                      F.coalesce("major_code", F.lit("")).alias("major_code"),
                      F.coalesce("major_group", F.lit(rules.OTHER_GROUP)).alias("major_group")))

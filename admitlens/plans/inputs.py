@@ -20,7 +20,7 @@ def processed_rows(spark: SparkSession, data_dir: str, years: list[int] | None =
     """Processed rows. The clean rows feed three branches (series deltas, school-year
     means, year ranks) that prune different columns, so they are materialized once
     instead of re-running the scan, the NFC step and the deduplication per branch."""
-    return add_features(materialize(clean_rows(spark, data_dir, years)))
+    return add_features(materialize(clean_rows(spark, data_dir, years, keep_order=True)))
 
 
 def directory_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,13 @@ files are read with declared all-text schemas, never inferred.
 
 from __future__ import annotations
 
+import csv
+import functools
 import os
+import re
+from concurrent.futures import ThreadPoolExecutor
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -41,71 +46,85 @@ def read_cutoff_rows(spark: SparkSession, data_dir: str) -> DataFrame:
                       ["ingest_id", "source_file", "line_no", *CUTOFF_TEXT_COLUMNS])
 
 
-def _file_headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """Header names of each file under ``path`` (a folder or glob), from its first line only."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(conf)
-    statuses = fs.globStatus(root) or []
+_FILE_YEAR = r"admission_(\d{4})\.csv$"
+
+
+def _csv_files(spark: SparkSession, path: str) -> list[str]:
+    """CSV files in a folder (or the folders and files of a glob), at any depth; hidden ones are left out."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     files = []
-    for st in statuses:
-        if st.isDirectory():
-            files += [f for f in fs.listStatus(st.getPath()) if f.isFile()]
-        else:
-            files.append(st)
-    headers = {}
-    for f in files:
-        name = f.getPath().getName()
-        if name.startswith(("_", ".")) or not name.lower().endswith(".csv"):
-            continue
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(f.getPath()), "UTF-8"))
+    for status in fs.globStatus(root) or []:
+        found = fs.listFiles(status.getPath(), True)
+        while found.hasNext():
+            file = found.next().getPath()
+            if file.getName().lower().endswith(".csv") and not file.getName().startswith(("_", ".")):
+                files.append(file.toString())
+    return files
+
+
+def _header(spark: SparkSession, file: str) -> tuple[tuple[str, ...], str | None]:
+    """Column names in a file's first line, or what is wrong with the file."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(file)
+    try:
+        stream = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(path)
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
         try:
             line = reader.readLine() or ""
         finally:
             reader.close()
-        headers[f.getPath().toString()] = [h.strip().strip('"') for h in line.lstrip("\ufeff").split(",")]
-    return headers
+    except Py4JJavaError as error:
+        return (), str(error.java_exception)
+    names = tuple(name.strip().lower() for name in next(csv.reader([line.lstrip("\ufeff")]), []))
+    return names, None if set(names) & set(CUTOFF_TEXT_COLUMNS) else "no known column in the first line"
 
 
-def read_cutoff_files(spark: SparkSession, path: str) -> DataFrame:
+def read_cutoff_files(spark: SparkSession, path: str, years: list[int] | None = None,
+                      report_path: str | None = None) -> DataFrame:
     """Yearly cutoff CSV files (UTF-8, header, optional BOM) as raw cutoff lines.
 
-    Files are grouped by header layout (read from each file's first line);
-    each layout is one CSV scan with a declared all-text schema, and the
-    scans are unioned by column name, so files with other column orders or
-    missing optional columns still load. Unknown columns are ignored. The
-    ingest order is (file name, split start, position in split): it follows
-    file order without a global sort.
+    The first line of each file is read beforehand, several files at a time, to
+    group files by header. Each layout is one CSV scan with a declared all-text
+    schema, and the scans are unioned by column name: column order doesn't
+    matter, missing columns are null and unknown ones are ignored. Of files with
+    a year in their name only those of ``years`` are read. Files that can't be
+    opened or lack a header are skipped, and listed as JSON lines under
+    ``report_path``. It is an error if no file is left.
+
+    ``ingest_id`` orders the lines by file path and place in the file. Quoted
+    text may hold line breaks, so one task reads a file from start to end.
     """
+    files = [f for f in _csv_files(spark, path)
+             if years is None or not (y := re.search(_FILE_YEAR, f)) or int(y[1]) in years]
+    with ThreadPoolExecutor(16) as pool:
+        headers = list(pool.map(functools.partial(_header, spark), files))
+    damaged = [(file, error) for file, (_, error) in zip(files, headers) if error]
+    if report_path:
+        spark.createDataFrame(damaged, "path string, error string").write.mode("overwrite").json(report_path)
     layouts: dict[tuple[str, ...], list[str]] = {}
-    for f, cols in _file_headers(spark, path).items():
-        layouts.setdefault(tuple(cols), []).append(f)
+    for file, (names, error) in zip(files, headers):
+        if not error:
+            layouts.setdefault(names, []).append(file)
     if not layouts:
-        raise FileNotFoundError(f"no CSV files under {path}")
+        raise FileNotFoundError(f"no readable CSV files under {path}")
+    place = F.struct(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("file"),
+                     F.monotonically_increasing_id().alias("row"))
     parts = []
-    for cols, files in layouts.items():
-        schema = StructType([StructField(c if c else f"_c{i}", StringType(), True) for i, c in enumerate(cols)])
-        df = (spark.read.schema(schema).option("header", True).option("escape", '"')
-              .option("encoding", "UTF-8").csv(files))
-        keep = [c for c in CUTOFF_TEXT_COLUMNS if c in cols]
-        parts.append(df.select(
-            F.col("_metadata.file_name").alias("source_file"),
-            F.struct(F.col("_metadata.file_name").alias("file"),
-                     F.col("_metadata.file_block_start").alias("block_start"),
-                     F.monotonically_increasing_id().alias("row_in_split")).alias("ingest_id"),
-            *keep))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out.select("ingest_id", "source_file",
-                      *[F.col(c) if c in out.columns else F.lit(None).cast("string").alias(c)
-                        for c in CUTOFF_TEXT_COLUMNS])
+    for names, group in layouts.items():
+        # Only the first column of a name counts; the others get names of their own.
+        schema = StructType([StructField(c if c and c not in names[:i] else f"_c{i}", StringType())
+                             for i, c in enumerate(names)])
+        df = (spark.read.schema(schema).option("header", True).option("escape", '"').option("multiLine", True)
+              .option("encoding", "UTF-8").csv(group))
+        parts.append(df.select(place.alias("ingest_id"), F.col("_metadata.file_name").alias("source_file"), *[
+            F.col(c) if c in names else F.lit(None).cast("string").alias(c) for c in CUTOFF_TEXT_COLUMNS]))
+    return functools.reduce(DataFrame.unionByName, parts)
 
 
 def file_year(source_file_col) -> F.Column:
     """Admission year from a file name such as ``admission_2024.csv``; null when undated."""
-    y = F.regexp_extract(source_file_col, r"admission_(\d{4})\.csv$", 1)
+    y = F.regexp_extract(source_file_col, _FILE_YEAR, 1)
     return F.when(y == "", F.lit(None).cast("int")).otherwise(y.cast("int"))
 
 
@@ -149,12 +168,11 @@ def write_raw_cutoffs(raw: DataFrame, path: str) -> None:
     Missing columns are added as nulls; rewriting a year replaces only that
     year's folder (dynamic partition overwrite).
     """
-    spark = raw.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     cols = [F.col(c).cast("string") if c in raw.columns else F.lit(None).cast("string").alias(c)
             for c in CUTOFF_TEXT_COLUMNS]
     out = raw.select(*cols).withColumn("year", F.regexp_replace(F.trim(F.col("year")), r"\.0$", ""))
-    out.write.mode("overwrite").partitionBy("year").option("header", True).csv(path)
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year")
+     .option("header", True).csv(path))
 
 
 def read_warehouse(spark: SparkSession, path: str) -> dict[str, DataFrame]:

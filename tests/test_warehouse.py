@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from admitlens.operators import quality as Q
@@ -70,3 +71,43 @@ def test_raw_writer_and_optional_reader(spark, tmp_path):
     assert sorted((r.school_code, str(r.year)) for r in back.collect()) == [("A", "2024"), ("B", "2023")]
     empty = read_optional(spark, str(tmp_path / "missing"), "school_name string, cluster int")
     assert empty.count() == 0 and empty.columns == ["school_name", "cluster"]
+
+
+def test_major_has_the_code_of_its_first_row(spark):
+    from admitlens.operators.cleaning import clean_cutoffs
+    from admitlens.operators.features import add_features
+    from admitlens.operators.reports import admission_report
+    from admitlens.plans.warehouse import DIRECTORY_SCHEMA
+    rows = [(1, "Trường Một", "Luật", "9", "20", "2024"), (2, "Trường Hai", "Luật", "1", "21", "2024"),
+            (3, "Trường Một", "Y khoa", None, "22", "2024"), (4, "Trường Hai", "Y khoa", "2", "23", "2024")]
+    raw = spark.createDataFrame(rows, "ingest_id long, school_name string, major_name string, major_code string, "
+                                      "admission_score string, year string")
+    for c in ["school_code", "subject_group", "quota", "admission_method", "source_url", "crawled_at"]:
+        raw = raw.withColumn(c, F.lit(None).cast("string"))
+    report = admission_report(add_features(clean_cutoffs(raw, keep_order=True)), spark.createDataFrame([], DIRECTORY_SCHEMA))
+    got = {r.major_name: r.major_code for r in W.build_star_schema(report)["dim_major"].collect()}
+    assert got == {"Luật": "9", "Y khoa": ""}
+
+
+def test_etl_from_csv_files(spark, tmp_path):
+    from admitlens.plans.warehouse import etl_cutoff_files
+    raw, out = tmp_path / "raw/batch", str(tmp_path / "out")
+    raw.mkdir(parents=True)
+    # Made up for the test: a quoted line break, a repeated series in a later file, an empty file and one without a header.
+    (raw / "admission_2023.csv").write_text('school_name,major_name,admission_score,year\n'
+                                            '"Trường\nMột",Luật,"20,5",2023\n', encoding="utf-8-sig")
+    (raw / "admission_2024.csv").write_text('year,admission_score,major_name,school_name\n2024,21,Luật,Trường Một\n'
+                                            '2023,9,Luật,Trường Một\n', encoding="utf-8")
+    (raw / "admission_2025.csv").write_text("")
+    (raw / "admission_extra.csv").write_text("1,2,3\n4,5,6\n")
+    for _ in range(2):
+        rows = etl_cutoff_files(spark, str(tmp_path / "raw"), out_dir=out).collect()
+        assert sorted((r.school_name, r.year, float(r.admission_score)) for r in rows) == \
+            [("Trường Một", 2023, 20.5), ("Trường Một", 2024, 21.0)]
+        assert spark.read.parquet(f"{out}/warehouse/fact_admission").count() == 2
+    skipped = spark.read.json(f"{out}/unreadable_files").collect()
+    assert sorted(r.path.rsplit("/", 1)[1] for r in skipped) == ["admission_2025.csv", "admission_extra.csv"]
+    only = etl_cutoff_files(spark, str(tmp_path / "raw"), years=[2023], out_dir=out).collect()
+    assert [(r.year, r.score_trend) for r in only] == [(2023, "Không xác định")]
+    with pytest.raises(FileNotFoundError):
+        etl_cutoff_files(spark, str(tmp_path / "raw"), years=[1999])
