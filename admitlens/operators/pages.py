@@ -207,7 +207,10 @@ def _element_parser():
             """A link ends at its end tag, at the next link, with its cell or with the page."""
             if self.link is not None:
                 link, self.link = self.link, None
-                self._emit(element="link", tag="a", text=_clean("".join(link["parts"])), href=link["href"],
+                text = _clean("".join(link["parts"]))
+                if self.cell is not None and link["cell"] is self.cell and (text or "").lower() not in ("xem", "(xem)"):
+                    self.cell["view"] += link["parts"]
+                self._emit(element="link", tag="a", text=text, href=link["href"],
                            table_index=self.tables[-1]["index"] if self.tables else None)
                 if self.cell is not None and self.cell["href"] is None:
                     self.cell["href"] = link["href"]
@@ -242,8 +245,7 @@ def _element_parser():
         def handle_data(self, data):
             if self.cell is not None:
                 self.cell["parts"].append(data)
-                in_view = self.link is not None and data.strip() == "Xem"
-                if not in_view:
+                if self.link is None or self.link["cell"] is not self.cell:
                     self.cell["view"].append(data)
             if self.link is not None:
                 self.link["parts"].append(data)
@@ -558,30 +560,52 @@ def extract_school_cards(elements: DataFrame) -> DataFrame:
                         infer_school_type(F.col("school_name")).alias("school_type"))
 
 
-def detail_page_status(pages: DataFrame) -> DataFrame:
-    """Whether each fetched school page was parsed, is empty, has an unknown layout or failed, and its cutoff lines.
+#: Words that tell what a column of a school page's table holds.
+DETAIL_WORDS = {"ordinal": ["stt", "số thứ tự"], "major": ["ngành"], "score": ["điểm"], "level": ["hệ", "loại hình"],
+                "groups": ["khối", "tổ hợp"], "note": ["ghi chú", "chú thích"]}
 
-    A table's fields are told by words in its first row. The best table is the
-    first with the most fields; with four or more, the major among them, the page
-    counts as parsed, or as empty if no later row of the table names a major.
-    """
-    words = {"ordinal": ["stt", "số thứ tự"], "major": ["ngành"], "score": ["điểm"], "level": ["hệ", "loại hình"],
-             "groups": ["khối", "tổ hợp"], "note": ["ghi chú", "chú thích"]}
-    pages = pages.filter(F.regexp_replace("url", r"[?#].*$", "").rlike(r"^(?:[a-zA-Z]+://[^/]*)?/diem-chuan/.*-[A-Za-z0-9]+\.html$"))
-    cells = explode_pages(pages).filter(F.col("element") == "cell")
-    head = F.col("row_index") == 0
-    text = F.lower("text")
-    has = {f: F.max(F.when(head, F.coalesce(functools.reduce(Column.__or__, (text.contains(w) for w in ws)), F.lit(False))))
-           for f, ws in words.items()}
-    major = functools.reduce(Column.__or__, (text.contains(w) for w in words["major"]))
+#: Usual names of the columns that make up a cutoff line.
+LINE_COLUMNS = {"major": ["ngành", "tên ngành", "ngành/chương trình"],
+                "score": ["điểm", "điểm chuẩn", "điểm trúng tuyển"],
+                "groups": ["khối", "khối thi", "tổ hợp", "tổ hợp xét tuyển"],
+                "note": ["ghi chú", "chú thích"], "level": ["hệ", "loại hình"]}
+
+
+def is_detail_url(url: Column) -> Column:
+    """Whether a URL leads to a school's cutoff page."""
+    return F.regexp_replace(url, r"[?#].*$", "").rlike(r"^(?:[a-zA-Z]+://[^/]*)?/diem-chuan/.*-[A-Za-z0-9]+\.html$")
+
+
+def _any_word(text: Column, words: list[str]) -> Column:
+    return F.coalesce(functools.reduce(Column.__or__, (text.contains(w) for w in words)), F.lit(False))
+
+
+def _best_detail_tables(cells: DataFrame) -> DataFrame:
+    """Each page's first table with the most fields: n fields, its index, whether one is the major, and its lines."""
+    head, text = F.col("row_index") == 0, F.lower("text")
+    has = {f: F.max(F.when(head, _any_word(text, words))) for f, words in DETAIL_WORDS.items()}
     tables = cells.groupBy("page_id", "table_index").agg(
-        *(h.alias(f) for f, h in has.items()), F.min(F.when(head & major, F.col("col_index"))).alias("at"),
+        *(h.alias(f) for f, h in has.items()),
+        F.min(F.when(head & _any_word(text, DETAIL_WORDS["major"]), F.col("col_index"))).alias("at"),
         F.collect_list(F.when((F.col("row_index") > 0) & F.col("text_without_view").isNotNull(), F.col("col_index"))).alias("filled"))
-    n_fields = functools.reduce(Column.__add__, (F.coalesce(F.col(f).cast("int"), F.lit(0)) for f in words))
+    n_fields = functools.reduce(Column.__add__, (F.coalesce(F.col(f).cast("int"), F.lit(0)) for f in DETAIL_WORDS))
     lines = F.size(F.filter("filled", lambda c: c == F.col("at"))).cast("long")
-    best = tables.groupBy("page_id").agg(F.max(F.struct(
+    return tables.groupBy("page_id").agg(F.max(F.struct(
         n_fields.alias("n"), (-F.col("table_index")).alias("first"), F.coalesce("major", F.lit(False)).alias("major"),
         lines.alias("lines"))).alias("t"))
+
+
+def detail_page_status(pages: DataFrame, elements: DataFrame | None = None) -> DataFrame:
+    """Whether each fetched school page was parsed, is empty, has an unknown layout or failed, and its cutoff lines.
+
+    A table's fields are told by words in its first row. The best table is the
+    first with the most fields; with four or more, the major among them, the page
+    counts as parsed, or as empty if no later row of the table names a major.
+    ``elements`` are those of the pages, if they are parsed already.
+    """
+    pages = pages.filter(is_detail_url(F.col("url")))
+    elements = explode_pages(pages) if elements is None else elements
+    best = _best_detail_tables(elements.filter(F.col("element") == "cell"))
     document = F.lower(F.substring(F.regexp_replace("html", r"^\s+", ""), 1, 14))
     ok = (F.col("http_status") == 200) & (document.startswith("<!doctype html") | document.startswith("<html"))
     usable = F.coalesce((F.col("t.n") >= 4) & F.col("t.major"), F.lit(False))
@@ -591,3 +615,30 @@ def detail_page_status(pages: DataFrame) -> DataFrame:
     return (pages.join(best, "page_id", "left").withColumn("status", status)
             .select("page_id", "url", "status", F.when(F.col("status") == "parsed", F.col("t.lines"))
                     .otherwise(F.lit(0)).cast("long").alias("n_lines")))
+
+
+def read_cutoff_lines(elements: DataFrame) -> DataFrame:
+    """Cutoff lines, as text, of the best table of each school page that has one.
+
+    A field is read from the first column with one of its usual names, else from
+    the one whose name holds the longest of them, the rightmost on ties. A line
+    needs a major, and a score, subject groups or a note.
+    """
+    cells = elements.filter(F.col("element") == "cell")
+    best = (_best_detail_tables(cells).filter((F.col("t.n") >= 4) & F.col("t.major"))
+            .select("page_id", (-F.col("t.first")).alias("table_index")))
+    cells = cells.join(best, ["page_id", "table_index"], "left_semi")
+    text, at = F.lower("text"), F.col("col_index")
+
+    def column(names: list[str]) -> Column:
+        longest = F.greatest(F.lit(0), *(F.when(text.contains(n), len(n)).otherwise(0) for n in names))
+        equal = text.isin(names)
+        rank = F.struct(equal.alias("equal"), F.when(~equal, longest).alias("length"), F.when(equal, -at).otherwise(at).alias("at"))
+        return F.abs(F.max(F.when(longest > 0, rank))["at"])
+
+    heads = cells.filter("row_index = 0").groupBy("page_id").agg(
+        *(column(names).alias(f"_{field}") for field, names in LINE_COLUMNS.items()))
+    lines = cells.filter("row_index > 0").join(heads, "page_id").groupBy("page_id", "row_index").agg(*(
+        F.max(F.when(at == F.col(f"_{field}"), F.col("text_without_view" if field == "major" else "text"))).alias(field)
+        for field in LINE_COLUMNS))
+    return lines.filter(F.col("major").isNotNull() & F.coalesce("score", "groups", "note").isNotNull())

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from admitlens.operators import exams as X
 from admitlens.operators import explore as E
 from admitlens.operators import forecast as T
+from admitlens.operators import learned as L
 from admitlens.operators import recommend as Rec
 from admitlens.plans.inputs import processed_rows, report_rows
+from admitlens.session import materialize
 from admitlens.sources.tables import read_table
 
 # Patterns a user might look up; the last is not a valid expression and matches by equality.
@@ -45,6 +48,20 @@ def run_forecast_vs_actual(spark, data_dir):
     return T.forecast_vs_actual(T.forecast_all(report), report)
 
 
+def run_learn_cutoffs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Learn from all years but the newest and predict that; save the model, the predictions and their mean error."""
+    from admitlens.operators.warehouse import new_run_dir, write_and_read
+    out_dir = out_dir or new_run_dir(spark, "learned_cutoffs")
+    history = materialize(L.with_history(processed_rows(spark, data_dir)))
+    year = history.agg(F.max("year")).first()[0]
+    model = L.fit_changes(history, year)
+    if model:
+        model.write().overwrite().save(f"{out_dir}/model")
+    predictions = write_and_read(spark, L.predict_cutoffs(history, model, year), f"{out_dir}/predictions")
+    L.prediction_errors(predictions).write.mode("overwrite").json(f"{out_dir}/errors")
+    return predictions
+
+
 def run_student_totals(spark, data_dir):
     return Rec.student_totals(read_table(spark, data_dir, "applicants"))
 

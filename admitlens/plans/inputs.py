@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from admitlens.operators.cleaning import clean_cutoffs, clean_school_directory
 from admitlens.operators.features import add_features
 from admitlens.operators.reports import admission_report
+from admitlens.operators.warehouse import new_run_dir, path_exists
 from admitlens.session import materialize
-from admitlens.sources.tables import read_cutoff_rows, read_table, select_years
+from admitlens.sources.tables import input_version, read_cutoff_rows, read_table, select_years, table_path
 
 
 def clean_rows(spark: SparkSession, data_dir: str, years: list[int] | None = None,
@@ -16,11 +17,23 @@ def clean_rows(spark: SparkSession, data_dir: str, years: list[int] | None = Non
     return clean_cutoffs(select_years(read_cutoff_rows(spark, data_dir), years), keep_order)
 
 
-def processed_rows(spark: SparkSession, data_dir: str, years: list[int] | None = None) -> DataFrame:
-    """Processed rows. The clean rows feed three branches (series deltas, school-year
-    means, year ranks) that prune different columns, so they are materialized once
-    instead of re-running the scan, the NFC step and the deduplication per branch."""
-    return add_features(materialize(clean_rows(spark, data_dir, years, keep_order=True)))
+_saved: dict[tuple[str, str], str] = {}
+
+
+def processed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Processed rows, written by year once per application and input.
+
+    Every report reads that table, so its scan is pruned to the years and columns
+    that the report needs. The clean rows feed three branches (series deltas,
+    school-year means, year ranks) and are materialized for them.
+    """
+    key = (spark.sparkContext.applicationId, input_version(spark, table_path(data_dir, "cutoff_rows")))
+    if key not in _saved or not path_exists(spark, f"{_saved[key]}/_SUCCESS"):
+        path = new_run_dir(spark, "processed")
+        clean = materialize(clean_rows(spark, data_dir, keep_order=True))
+        add_features(clean).write.partitionBy("year").parquet(path)
+        _saved[key] = path
+    return spark.read.parquet(_saved[key])
 
 
 def directory_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,6 +87,62 @@ def run_crawl_pages_to_cutoffs(spark: SparkSession, d: str) -> DataFrame:
     return S.export_rows(S.normalize_cutoffs(cut, unis))
 
 
+RAW_STORE_COLUMNS = ["record_fingerprint", "year", "university_code", "major_name_raw", "subject_combination_raw",
+                     "cutoff_score_raw", "source_url"]
+
+
+def scrape_and_store(spark: SparkSession, pages: DataFrame, out_dir: str, export_format: str = "csv") -> DataFrame:
+    """Read the cutoff lines of newly fetched school pages into the raw store under ``out_dir``; return the store.
+
+    The store has one row per fingerprint (year, school, major, groups and
+    score): the first by fetch time, page and line. Beside it the folder holds the
+    archived page bodies, the normalized lines, their export, the pages whose
+    layout isn't understood (of this run) and the page registry. URLs enter the
+    registry last, so that a run that broke off is made up for by the next one;
+    running again adds nothing.
+    """
+    from admitlens.operators.warehouse import append_new, path_exists, write_and_read
+    registry, archive = f"{out_dir}/page_registry", f"{out_dir}/page_archive"
+    known = spark.read.parquet(registry) if path_exists(spark, registry) else None
+    new = materialize(Pg.register_pages(pages, known))
+    Pg.archive_pages(pages, archive, spark.read.parquet(archive) if path_exists(spark, archive) else None)
+
+    detail = pages.join(new.select("page_id"), "page_id", "left_semi").filter(Pg.is_detail_url(F.col("url")))
+    elements = materialize(Pg.explode_pages(detail.filter("http_status = 200")))
+    status = Pg.detail_page_status(detail, elements)
+    status.filter("status = 'schema_error'").write.mode("overwrite").json(f"{out_dir}/unknown_layouts")
+
+    names = (elements.filter((F.col("element") == "heading") & (F.col("tag") == "h1")).groupBy("page_id")
+             .agg(F.min_by("text", "position").alias("university_name_raw")))
+    meta = new.select("page_id", "year", F.col("url").alias("source_url"), "fetched_at",
+                      F.upper(F.regexp_extract("url", r"-([A-Za-z0-9]+)\.html", 1)).alias("university_code"))
+    lines = Pg.read_cutoff_lines(elements).join(meta, "page_id").join(names, "page_id", "left").select(
+        S.fingerprint(*map(F.col, ["year", "university_code", "major", "groups", "score"])).alias("record_fingerprint"),
+        F.struct("fetched_at", "page_id", "row_index", "year", "university_code", F.col("major").alias("major_name_raw"),
+                 F.col("groups").alias("subject_combination_raw"), F.col("score").alias("cutoff_score_raw"),
+                 "source_url", F.col("note").alias("note_raw"), F.col("level").alias("education_level_raw"),
+                 "university_name_raw").alias("line"))
+    first = lines.groupBy("record_fingerprint").agg(F.min("line").alias("line")).select("record_fingerprint", "line.*")
+    append_new(spark, first, f"{out_dir}/raw_cutoffs", ["record_fingerprint"])
+    store = spark.read.parquet(f"{out_dir}/raw_cutoffs")
+
+    schools = store.groupBy(F.col("university_code").alias("university_raw_id")).agg(
+        F.min_by("university_name_raw", F.struct("fetched_at", "page_id")).alias("university_name_raw"))
+    normalized = S.normalize_cutoffs(
+        store.withColumns({"cutoff_raw_id": F.col("record_fingerprint"), "university_raw_id": F.col("university_code"),
+                           "crawled_at": F.col("fetched_at")}),
+        schools.withColumns({"university_code_raw": F.col("university_raw_id"), "province_raw": F.lit(None).cast("string")}))
+    normalized = write_and_read(spark, normalized, f"{out_dir}/normalized_cutoffs")
+    S.write_export(S.export_rows(normalized), f"{out_dir}/export", export_format)
+    append_new(spark, new, registry, ["url"])
+    return store.select(*RAW_STORE_COLUMNS)
+
+
+def run_scrape_and_store(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
+    from admitlens.operators.warehouse import new_run_dir
+    return scrape_and_store(spark, _pages(spark, d), out_dir or new_run_dir(spark, "scrape"))
+
+
 def run_extract_school_index(spark, d):
     el = registered_elements(spark, d)
     path = F.regexp_replace(Pg.canonical_url(F.col("url")), r"^[a-z]+://[^/]*", "")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import csv
 import functools
+import hashlib
 import os
 import re
 from concurrent.futures import ThreadPoolExecutor
@@ -33,6 +34,17 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def input_version(spark: SparkSession, path: str) -> str:
+    """A name for the present state of a table's files: it changes with their paths, sizes or times."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(root, True)
+    files = []
+    while found.hasNext():
+        file = found.next()
+        files.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return hashlib.sha256(repr(sorted(files)).encode()).hexdigest()[:32]
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str,
                columns: list[str] | None = None) -> DataFrame:
     """One input table of the folder, optionally projected to ``columns``."""

@@ -163,3 +163,28 @@ def test_long_streaks_cross_partitions(spark):
     want = last - first + 1 + int((first - 1) % 7 == 0) + int((last + 1) % 7 == 0)
     got = {r.run: r.max_streak for r in longest_streaks(pages.union(tail), "run", ["at"], F.col("bad"), 8).collect()}
     assert got == {"run": want, "all": 5, "none": 0}
+
+
+def test_new_lines_are_stored_once(spark, tmp_path):
+    from datetime import datetime
+
+    from admitlens.plans.pages import scrape_and_store
+    # Made up for the test: header names equal to, or holding, the usual ones; links to details; repeated lines.
+    table = ("<html><h1>Trường Thử</h1><table><tr><th>STT<th>Mã ngành<th>Tên ngành đào tạo<th>Điểm sàn<th>Điểm<th>Tổ hợp<th>Ghi chú</tr>"
+             "<tr><td>1<td>71<td>Luật <a href='/x'>(XEM)</a><td>15<td>20<td>A00<td></tr>"
+             "<tr><td>2<td>72<td>Y  khoa<td>15<td><td><td></tr><tr><td>3<td>73<td><td>15<td>21<td>B00<td></tr>{}</table>")
+    more = "<tr><td>4<td>74<td>Dược<td>15<td>22<td>B00<td></tr>"
+    base = "https://diemchuan.example/diem-chuan/"
+    rows = [(1, f"{base}truong-thu-TTH.html", 2024, 1, 200, table.format("")),
+            (2, f"{base}truong-thu-TTH.html?b=2", 2024, 2, 200, table.format(more)),
+            (3, f"{base}truong-khac-TKH.html", 2024, 3, 200, "<html><table><tr><td>a</table>"),
+            (4, f"{base}truong-loi-TLI.html", 2024, 4, 500, table.format("")), (5, f"{base}danh-sach", 2024, 5, 200, table.format(""))]
+    pages = spark.createDataFrame([(i, u, y, datetime(2024, 8, d), s, h) for i, u, y, d, s, h in rows],
+                                  "page_id long, url string, year int, fetched_at timestamp, http_status int, html string")
+    out, first = str(tmp_path / "out"), f"{base}truong-thu-TTH.html"
+    law = (2024, "TTH", "Luật", "A00", "20", first)
+    both = {law, (2024, "TTH", "Dược", "B00", "22", f"{first}?b=2")}
+    for given, want in [(pages.filter("page_id = 1"), {law}), (pages, both), (pages, both)]:
+        got = scrape_and_store(spark, given, out).collect()
+        assert len(got) == len(want) and {tuple(r)[1:] for r in got} == want
+    assert spark.read.option("header", True).csv(f"{out}/export").count() == 2
