@@ -316,12 +316,17 @@ def kpi_cube(report: DataFrame) -> DataFrame:
     """Headline measures for all 16 combinations of the four slicers.
 
     ``rolled`` is Spark's grouping id: bit 8 year, 4 region, 2 school type,
-    1 major group, set when that column is rolled up.
+    1 major group, set when that column is rolled up. Rows are first combined per
+    slice, school and major, so that fewer of them are copied to the 16 sets.
     """
-    agg = (report.cube("year", "region_code", "school_type", "major_group")
-           .agg(F.grouping_id().cast("int").alias("rolled"), n_rows(),
-                n_distinct("school_name", "n_schools"), n_distinct("major_name", "n_majors"),
-                *score_stats(lo=True, hi=True), *mean_parts("avg_delta", "delta_score")))
+    slicers = ["year", "region_code", "school_type", "major_group"]
+    parts = report.groupBy(*slicers, "school_name", "major_name").agg(
+        n_rows(), *score_stats(lo=True, hi=True), *mean_parts("avg_delta", "delta_score"))
+    sums = ["n_rows", *(c for c in parts.columns if c.startswith("_avg_"))]
+    agg = parts.cube(*slicers).agg(
+        F.grouping_id().cast("int").alias("rolled"), n_distinct("school_name", "n_schools"),
+        n_distinct("major_name", "n_majors"), F.min("min_score").alias("min_score"),
+        F.max("max_score").alias("max_score"), *(F.sum(c).alias(c) for c in sums))
     return finish(agg, ["year", "region_code", "school_type", "major_group", "rolled", "n_rows",
                         "n_schools", "n_majors", "avg_score", "max_score", "min_score",
                         "avg_delta"])
