@@ -60,7 +60,7 @@ def run_write_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without passages of several lines that stand in an earlier one."""
+    """Each document without runs of lines of 50 words or more that stand earlier too."""
     cut = line_chunks.remove_repeated_chunks(_documents(spark, data_dir))
     return cut.select("doc_id", "text", "lines_removed", "chunks_removed")
 

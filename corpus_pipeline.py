@@ -23,7 +23,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take passages of several lines out of documents if an earlier one has them; ``n_chars`` follows the text."""
+    """Take runs of lines of 50 words or more out if they stand earlier too; ``n_chars`` follows the text."""
     cut = line_chunks.remove_repeated_chunks(docs).drop("lines_removed", "chunks_removed")
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
