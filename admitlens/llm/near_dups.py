@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from admitlens.llm.components import connected_components
@@ -111,6 +111,34 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     linked, rows with a null id link others but never lend their id. Two sets
     that overlap by just 75 % share none of 32 bands of 4 in 1 of 200,000 cases.
     """
+    rows_out = _components(docs, id_col, text_col, words, percent, bands, rows)
+    smallest = rows_out.filter("component is not null").groupBy("component").agg(F.min("_id").alias("component_id"))
+    return (rows_out.join(smallest, "component", "left")
+            .select(F.col("_id").alias(id_col), "n_shingles",
+                    F.coalesce("component_id", "_id").alias("component_id"))
+            .withColumn("kept", F.col("component_id").eqNullSafe(F.col(id_col))))
+
+
+def remove_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
+                           percent: int = 75, bands: int = 32, rows: int = 4) -> DataFrame:
+    """Keep exactly one row of each group that ``near_duplicates`` finds, also where ids are null or repeated.
+
+    It is the one with the smallest id; a null id comes last. Of rows equal in
+    id and text one stays. Texts without any words belong to no group and all stay.
+    """
+    order = Window.partitionBy("component").orderBy(F.col("_id").asc_nulls_last(), *KEY)
+    copies = (_components(docs, id_col, text_col, words, percent, bands, rows).filter("component is not null")
+              .withColumn("place", F.rank().over(order)).filter("place > 1").select(*KEY).distinct())
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    equal = Window.partitionBy(*KEY).orderBy(*KEY)
+    return (docs.select("*", *row_key(id_col, text)).join(copies, KEY, "left_anti")
+            .withColumn("_n", F.row_number().over(equal)).filter((F.col("_n") == 1) | ~text.rlike("[^ \\t-\\r]"))
+            .select(docs.columns))
+
+
+def _components(docs: DataFrame, id_col: str, text_col: str, words: int, percent: int, bands: int,
+                rows: int) -> DataFrame:
+    """Id, key, ``n_shingles`` and group of each row; texts without words have no group."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     docs = docs.select(F.col(id_col).cast("long").alias("_id"), text.alias("_text"),
                        *row_key(id_col, text))
@@ -152,10 +180,5 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .applyInPandas(_compare_blocks(percent), "a long, b long"))
     labels = connected_components(links.union(more))
 
-    rows_out = sketches.select("_id", "n_shingles", "node").join(labels, "node", "left")
-    rows_out = rows_out.withColumn("component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")))
-    smallest = rows_out.filter("component is not null").groupBy("component").agg(F.min("_id").alias("component_id"))
-    return (rows_out.join(smallest, "component", "left")
-            .select(F.col("_id").alias(id_col), "n_shingles",
-                    F.coalesce("component_id", "_id").alias("component_id"))
-            .withColumn("kept", F.col("component_id").eqNullSafe(F.col(id_col))))
+    rows_out = sketches.select("_id", *KEY, "n_shingles", "node").join(labels, "node", "left")
+    return rows_out.withColumn("component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")))
