@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from admitlens.llm import (byte_bpe, decontaminate, line_chunks, near_dups, neighbours, quality, repeats, secret_scan,
-                            token_counts, token_files)
+from admitlens.llm import (byte_bpe, decontaminate, fingerprints, line_chunks, near_dups, neighbours, prefix_trie, quality,
+                            repeats, secret_scan, token_counts, token_files, whitening)
 from admitlens.llm.tables import shared_path
 
 
@@ -92,3 +92,29 @@ def run_find_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold benchmark passages, with the item and how much of it was found."""
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
     return decontaminate.find_passages(_documents(spark, data_dir), benchmark).drop(*decontaminate.KEY)
+
+
+def run_whiten_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to 16 whitened components of each vector, with the fit's size, explained variance and error."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    model = whitening.fit_whitening(vectors)
+    explained = [] if model is None else model.explained.tolist()
+    rows = whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("i", "whitened"))
+    return rows.select(
+        "vec_id", (F.col("i") + 1).alias("component"), F.lit(model.n if model else 0).cast("long").alias("n"), "deviation",
+        "whitened", F.get(F.lit(explained).cast("array<double>"), F.col("i")).alias("explained"),
+        F.lit(model.identity_error if model else 0.0).alias("identity_error"))
+
+
+def trie_nodes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Nodes of the trie of conversation prefixes, with a digest of the conversations that end at each."""
+    nodes, ends = prefix_trie.conversation_trie(turns, conversations)
+    return nodes.join(prefix_trie.digest_members(ends), "node", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+        F.coalesce("ends_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("ends_sha256"))
+
+
+def run_near_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprint of each document and the group of documents that it links to."""
+    found = fingerprints.near_duplicates(_documents(spark, data_dir))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
