@@ -3,10 +3,10 @@
 Texts with equal shingle sets form a class, and the steps after work on classes.
 Sketches are cut into bands; classes that agree in a band are candidates. Of the
 classes in a band's bucket, the one with the most and largest buckets is
-compared with all others, which costs one comparison per member. Where a
-group of candidates then still falls into several components, all of its
-members that aren't connected yet are compared, in blocks of bounded size. Every
-link is confirmed on the full shingle sets.
+compared with all others, which costs one comparison per member. Where a bucket
+then still falls into several components, those of its members that aren't
+connected yet are compared, in parts of bounded size. Every link is confirmed on
+the full shingle sets.
 """
 
 from __future__ import annotations
@@ -14,17 +14,17 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from admitlens.llm.components import connected_components
 from admitlens.llm.sketches import fast_sketches, shingle_sets
 from admitlens.llm.tables import KEY, row_key, store
-from admitlens.llm.texts import mix, slices
+from admitlens.llm.texts import mix, slices, whole_groups
 
-BLOCK_SETS = 256
+#: Larger buckets are compared in parts with about this many shingles
+BLOCK_SHINGLES = 500_000
 
 
 def _sketch(words: int, bands: int, rows: int):
@@ -75,26 +75,31 @@ def _confirm(percent: int):
     return run
 
 
-def _compare_blocks(percent: int):
-    """Links between members of two blocks that aren't in one component yet."""
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        sets = [np.frombuffer(x, np.uint64) for x in rows["set"]]
+def _compare(percent: int):
+    """Links between members of a bucket, or of two of its parts, that aren't in one component yet."""
+    def links(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        node, component, part = (rows.column(c).to_numpy() for c in ("node", "component", "part"))
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows.column("set")]
         size = np.array([len(x) for x in sets])
         starts = np.cumsum(size) - size
         ids = np.unique(np.concatenate(sets), return_inverse=True)[1]
-        node, component, block = (rows[k].to_numpy() for k in ("node", "component", "block"))
-        i, j = rows["i"].iat[0], rows["j"].iat[0]
-        mine, links = np.zeros(ids.max() + 1, bool), []
-        for x in np.flatnonzero(block == i):
-            if (component == component[x]).all():
-                continue
-            own = ids[starts[x]:starts[x] + size[x]]
-            mine[own] = True
-            both = np.add.reduceat(mine[ids], starts, dtype=np.int64)
-            mine[own] = False
-            found = (100 * both >= percent * (size + size[x] - both)) & (component != component[x]) & (block == j)
-            links += [(node[x], y) for y in node[found]]
-        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+        i, j = rows.column("i")[0].as_py(), rows.column("j")[0].as_py()
+        mine, a, b = np.zeros(ids.max() + 1, bool), [], []
+        for x in np.flatnonzero(part == i):
+            other = (component != component[x]) & (part == j)
+            if other.any():
+                own = ids[starts[x]:starts[x] + size[x]]
+                mine[own] = True
+                both = np.add.reduceat(mine[ids], starts, dtype=np.int64)
+                mine[own] = False
+                found = node[other & (100 * both >= percent * (size + size[x] - both))]
+                a.append(np.full(len(found), node[x]))
+                b.append(found)
+        return tuple(np.concatenate(k) if k else np.zeros(0, np.int64) for k in (a, b))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_groups(batches, ["bucket", "i", "j"]):
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in links(rows)], names=["a", "b"])
 
     return run
 
@@ -126,14 +131,18 @@ def remove_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: st
     It is the one with the smallest id; a null id comes last. Of rows equal in
     id and text one stays. Texts without any words belong to no group and all stay.
     """
-    order = Window.partitionBy("component").orderBy(F.col("_id").asc_nulls_last(), *KEY)
-    copies = (_components(docs, id_col, text_col, words, percent, bands, rows).filter("component is not null")
-              .withColumn("place", F.rank().over(order)).filter("place > 1").select(*KEY).distinct())
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    equal = Window.partitionBy(*KEY).orderBy(*KEY)
-    return (docs.select("*", *row_key(id_col, text)).join(copies, KEY, "left_anti")
-            .withColumn("_n", F.row_number().over(equal)).filter((F.col("_n") == 1) | ~text.rlike("[^ \\t-\\r]"))
-            .select(docs.columns))
+    rows_out = _components(docs, id_col, text_col, words, percent, bands, rows).filter("component is not null")
+    first = F.struct(F.col("_id").isNull(), "_id", *KEY)
+    best = rows_out.groupBy("component").agg(F.min(first).alias("best"))
+    copies = rows_out.join(best, "component").filter(first != F.col("best")).select(*KEY)
+    repeated = (rows_out.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(*KEY)
+                .join(copies, KEY, "left_anti"))
+    # Stored, these keys have a known size: if they are few, documents needn't be moved to decide on them
+    decided = store(copies.distinct().withColumn("again", F.lit(False)).union(repeated.withColumn("again", F.lit(True))), "copies")
+    keyed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"),
+                        *row_key(id_col, F.coalesce(F.col(text_col), F.lit(""))))
+    once = keyed.join(decided, KEY, "left_anti")
+    return once.union(keyed.join(decided.filter("again"), KEY, "left_semi").dropDuplicates(KEY)).select("row.*")
 
 
 def _components(docs: DataFrame, id_col: str, text_col: str, words: int, percent: int, bands: int,
@@ -148,7 +157,7 @@ def _components(docs: DataFrame, id_col: str, text_col: str, words: int, percent
     some = sketches.filter("n_shingles > 0")
     classes = some.groupBy("node").agg(F.min(F.struct(*KEY)).alias("first"))
     first = some.join(classes.select("node", "first.*"), ["node", *KEY], "left_semi").dropDuplicates(["node"])
-    members = first.select("node", F.explode("bands").alias("band"))
+    members = first.select("node", "n_shingles", F.explode("bands").alias("band"))
     sizes = members.groupBy("band").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
     members = store(members.join(sizes, "band"), "members")
     weight = members.groupBy("node").agg(F.sum("size").alias("weight"))
@@ -164,20 +173,23 @@ def _components(docs: DataFrame, id_col: str, text_col: str, words: int, percent
     links = store(pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
                   .mapInArrow(_confirm(percent), "a long, b long"), "links")
 
-    # Groups of candidates that the links so far leave in several components
+    # Buckets that the links so far leave in several components; of those with the same members, one is enough
     labels = connected_components(links)
-    groups = (connected_components(pairs).withColumnRenamed("component", "group").join(labels, "node", "left")
-              .withColumn("component", F.coalesce("component", "node")))
-    open_groups = (groups.groupBy("group").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"),
-                                               F.max("component").alias("high"))
-                   .filter("n > 2 and low < high")
-                   .select("group", F.ceil(F.col("n") / BLOCK_SETS).cast("int").alias("blocks")))
-    blocks = (groups.join(open_groups, "group").join(sets, "node")
-              .withColumn("block", F.expr("cast(pmod(xxhash64(node), blocks) as int)"))
-              .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-              .withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other")))
-    more = (blocks.select("group", "i", "j", "block", "node", "component", "set").groupBy("group", "i", "j")
-            .applyInPandas(_compare_blocks(percent), "a long, b long"))
+    found = (members.select("band", "node", "n_shingles").join(labels, "node", "left")
+             .withColumn("component", F.coalesce("component", "node")))
+    buckets = (found.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                         F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("size"),
+                                         F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("all"))
+               .filter("n > 2 and low < high").groupBy("n", "all")
+               .agg(F.min(F.struct("band", F.ceil(F.col("size") / BLOCK_SHINGLES).alias("parts"))).alias("b"))
+               .select("b.band", "b.parts"))
+    parts = (found.join(buckets, "band").withColumn("part", F.expr("pmod(xxhash64(node), parts)"))
+             .withColumn("other", F.explode(F.expr("sequence(0L, parts - 1)")))
+             .select(F.col("band").alias("bucket"), F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"),
+                     "part", "node", "component")
+             .join(sets, "node"))
+    more = (parts.repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j")
+            .mapInArrow(_compare(percent), "a long, b long"))
     labels = connected_components(links.union(more))
 
     rows_out = sketches.select("_id", *KEY, "n_shingles", "node").join(labels, "node", "left")

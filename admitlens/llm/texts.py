@@ -81,6 +81,25 @@ def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Record
             at = to
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """The rows of one group of ``keys`` (longs) after the other, where batches are sorted by them."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        columns = np.stack([batch.column(k).to_numpy() for k in keys])
+        cuts = [0, *(np.flatnonzero((columns[:, 1:] != columns[:, :-1]).any(axis=0)) + 1).tolist()]
+        if held and any(held[0].column(k)[0].as_py() != v for k, v in zip(keys, columns[:, 0].tolist())):
+            yield pa.Table.from_batches(held)
+            held = []
+        for a, b in zip(cuts, cuts[1:]):
+            yield pa.Table.from_batches([*held, batch.slice(a, b - a)])
+            held = []
+        held.append(batch.slice(cuts[-1]))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 #: Bytes between words where punctuation doesn't count: all but ASCII letters and digits, and parts of other characters
