@@ -190,36 +190,59 @@ def clean_school_directory(directory: DataFrame) -> DataFrame:
             .select(*cols))
 
 
-def standardize_scraped(raw: DataFrame) -> DataFrame:
-    """The lenient scrape-time rules for text, score and quota, one row per input row."""
-    def text(c: str) -> Column:
-        return F.coalesce(collapse_ws(strip_nfc(F.col(c))), F.lit(""))
+def scraped_text(c: Column) -> Column:
+    """NFC text with single spaces; missing text is empty."""
+    return F.coalesce(collapse_ws(strip_nfc(c)), F.lit(""))
 
-    name = text("school_name")
+
+def scraped_school(c: Column) -> Column:
+    """School name with its usual abbreviations written out."""
+    name = scraped_text(c)
     for pattern, repl in [(r"(?iU)\bĐH\b", "Đại học"), (r"(?iU)\bTrường ĐH\b", "Trường Đại học"),
                           (r"(?iU)\bHV\b", "Học viện"), (r"(?iU)\bCĐ\b", "Cao đẳng"),
                           (r"(?iU)\bTP\.?HCM\b", "TP.HCM"), (r"(?iU)\bTP Hồ Chí Minh\b", "TP.HCM")]:
         name = F.regexp_replace(name, pattern, repl)
-    name = trim_unicode(name)
-    major = trim_unicode(F.regexp_replace(text("major_name"), r"(?U)^\d{7}\s*[-–]\s*", ""))
-    g = F.upper(squash_ws(text("subject_group")))
+    return trim_unicode(name)
+
+
+def scraped_major(c: Column) -> Column:
+    """Major name without a leading seven-digit code."""
+    return trim_unicode(F.regexp_replace(scraped_text(c), r"(?U)^\d{7}\s*[-–]\s*", ""))
+
+
+def scraped_group(c: Column) -> Column:
+    """The leading subject-group code, else the text in upper case without spaces."""
+    g = F.upper(squash_ws(scraped_text(c)))
     head = F.regexp_extract(g, r"(?U)^([A-Z]\d{2})", 1)
-    group = F.when(head != "", head).otherwise(g)
+    return F.when(head != "", head).otherwise(g)
 
-    s = trim_unicode(F.col("admission_score"))
+
+def scraped_score(c: Column) -> Column:
+    """The first number from 0 to 30 that the text gives; null for placeholders and negative numbers."""
+    s = trim_unicode(c)
     num = F.regexp_extract(F.regexp_replace(s, ",", "."), r"\d+\.?\d*", 0)
     value = F.when(num == "", None).otherwise(num.try_cast("double"))
-    score = (F.when(s.isNull() | F.upper(s).isin("N/A", "KHÔNG XÉT", "-", "") | s.startswith("-"),
-                    F.lit(None).cast("double"))
-             .when(value.between(0, 30), value))
-    q = trim_unicode(F.col("quota"))
+    return (F.when(s.isNull() | F.upper(s).isin("N/A", "KHÔNG XÉT", "-", "") | s.startswith("-"),
+                   F.lit(None).cast("double"))
+            .when(value.between(0, 30), value))
+
+
+def scraped_quota(c: Column) -> Column:
+    """The first number below 100,000, with dots between thousands."""
+    q = trim_unicode(c)
     digits = F.regexp_extract(F.regexp_replace(q, r"\.", ""), r"\d+", 0)
     qv = F.when(digits == "", None).otherwise(digits.try_cast("bigint"))
-    quota = (F.when(q.isNull() | q.isin("N/A", "-", ""), F.lit(None).cast("int"))
-             .when((qv > 0) & (qv < 100000), qv.cast("int")))
-    return raw.select("ingest_id", name.alias("school_name"), major.alias("major_name"),
-                      group.alias("subject_group"), score.alias("admission_score"),
-                      quota.alias("quota"))
+    return (F.when(q.isNull() | q.isin("N/A", "-", ""), F.lit(None).cast("int"))
+            .when((qv > 0) & (qv < 100000), qv.cast("int")))
+
+
+def standardize_scraped(raw: DataFrame) -> DataFrame:
+    """The lenient scrape-time rules for text, score and quota, one row per input row."""
+    return raw.select("ingest_id", scraped_school(F.col("school_name")).alias("school_name"),
+                      scraped_major(F.col("major_name")).alias("major_name"),
+                      scraped_group(F.col("subject_group")).alias("subject_group"),
+                      scraped_score(F.col("admission_score")).alias("admission_score"),
+                      scraped_quota(F.col("quota")).alias("quota"))
 
 
 def source_host(url: Column) -> Column:

@@ -138,6 +138,8 @@ def _element_parser():
 
         VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
         HEADINGS = {"h1", "h2", "h3", "h4"}
+        SECTIONS = {"h2", "h3", "h4", "div", "p"}
+        SECTION_YEAR = re.compile(r"Điểm chuẩn.*(202[0-5])")
         CARD = re.compile(r"(?:^|[\s_-])(?:card|item|school|truong)(?:\s|$)")
 
         def __init__(self):
@@ -150,9 +152,11 @@ def _element_parser():
             self.link = None
             self.heading = None
             self.open: list[dict] = []
+            self.text: list[str] = []
+            self.sections: list[str] = []
 
         def _emit(self, **kw):
-            self.pos += 1
+            self.pos += kw["element"] != "section"
             base = dict(element=None, position=self.pos, table_index=None, parent_table=None,
                         row_index=None, col_index=None, tag=None, css_class=None, text=None,
                         href=None, text_without_view=None, error=None)
@@ -187,18 +191,29 @@ def _element_parser():
             """Keep track of open elements; the outermost one that is classed as a card numbers those inside it."""
             if self.open and self.open[-1]["tag"] == tag and tag in ("li", "p"):
                 self._close(len(self.open) - 1)
+            siblings = self.open[-1]["sections"] if self.open else self.sections
+            if tag == "table":
+                for year in siblings:
+                    self._emit(element="section", table_index=self.tables[-1]["index"], text=year)
+            if tag in ("table", "h2", "h3"):
+                siblings.clear()
             card = self.open[-1]["card"] if self.open else None
             told = css_class if tag not in ("table", "tr", "td", "th") else None
             keep = bool(told) or (card is not None and tag in self.HEADINGS)
             if card is None and told and self.CARD.search(told.lower()):
                 card = self.n_cards
                 self.n_cards += 1
-            self.open.append({"tag": tag, "class": told, "card": card, "parts": [] if keep else None})
+            self.open.append({"tag": tag, "class": told, "card": card, "parts": [] if keep else None,
+                              "from": len(self.text), "sections": []})
 
         def _close(self, depth):
             """End the open elements from this depth on, the innermost first."""
             while len(self.open) > depth:
                 e = self.open.pop()
+                if e["tag"] in self.SECTIONS:
+                    year = self.SECTION_YEAR.search(_clean("".join(self.text[e["from"]:])) or "")
+                    if year:
+                        (self.open[-1]["sections"] if self.open else self.sections).append(year[1])
                 if e["parts"] is not None:
                     self._emit(element="card", tag=e["tag"], css_class=e["class"], parent_table=e["card"],
                                text=_clean("".join(e["parts"])))
@@ -243,6 +258,7 @@ def _element_parser():
                 self._close(depth)
 
         def handle_data(self, data):
+            self.text.append(data)
             if self.cell is not None:
                 self.cell["parts"].append(data)
                 if self.link is None or self.link["cell"] is not self.cell:
@@ -285,7 +301,10 @@ def _element_parser():
 
 
 def explode_pages(pages: DataFrame) -> DataFrame:
-    """One row per table cell, link, heading or card field of each page, in document order."""
+    """One row per table cell, link, heading or card field of each page, in document order.
+
+    A row of kind ``section`` gives the year of a heading whose next sibling table is ``table_index``.
+    """
     return pages.select("page_id", "html").mapInPandas(_element_parser(), ELEMENT_SCHEMA)
 
 
@@ -418,148 +437,6 @@ def extract_school_index(elements: DataFrame, tables: DataFrame, listings: DataF
     return out.unionByName(errors)
 
 
-GROUP_CODE = r"\b[A-Z]\d{2}\b"
-
-
-def extract_positional_cutoffs(elements: DataFrame, default_year: int = 2025, quota: int | None = None) -> DataFrame:
-    """First table of each page read positionally: cell 0 major, 1 groups, 2 score.
-
-    Rows whose score is not a number in [10, 30] (adverts, headers) are
-    dropped; one row per subject-group code found, or one without a group. The year comes from the first h3 naming one, else ``default_year``.
-    """
-    first_table = (elements.filter(F.col("element") == "cell").groupBy("page_id")
-                   .agg(F.min("table_index").alias("table_index")))
-    cells = elements.filter((F.col("element") == "cell") & (F.col("row_index") > 0)) \
-        .join(first_table, ["page_id", "table_index"])
-    rows = cells.groupBy("page_id", "row_index").agg(
-        *[F.max(F.when(F.col("col_index") == i, F.col("text"))).alias(f"c{i}") for i in range(3)])
-    score = F.regexp_replace(F.col("c2"), ",", ".").try_cast("double")
-    rows = rows.withColumn("score", score).filter(F.col("score").between(10, 30))
-    codes = F.regexp_extract_all(F.upper(F.coalesce(F.col("c1"), F.lit(""))), F.lit(f"({GROUP_CODE})"), 1)
-    rows = rows.withColumn("groups", F.when(F.size(codes) > 0, F.array_distinct(codes)).otherwise(F.array(F.lit(None).cast("string"))))
-    years = (elements.filter((F.col("element") == "heading") & (F.col("tag") == "h3"))
-             .select("page_id", "position", F.regexp_extract("text", r"(20\d{2})", 1).alias("y"))
-             .filter(F.col("y") != "").groupBy("page_id").agg(F.min_by("y", "position").cast("int").alias("year")))
-    out = rows.join(years, "page_id", "left").select(
-        "page_id", F.col("row_index").alias("source_row"), F.col("c0").alias("major_name"),
-        F.explode("groups").alias("subject_group"), F.col("score").alias("admission_score"),
-        F.coalesce("year", F.lit(default_year)).alias("year"), F.lit(quota).cast("int").alias("quota"))
-    return out
-
-
-def extract_yearly_sections(elements: DataFrame, spark) -> DataFrame:
-    """Pair each h2/h3 heading naming a year with the next table before another heading.
-
-    Columns are assigned by keyword (the last matching header wins), a row with
-    several subject groups gives one row for each, and scores must lie in [10, 30].
-    """
-    heads = (elements.filter((F.col("element") == "heading") & F.col("tag").isin("h2", "h3"))
-             .select("page_id", F.col("position").alias("h_pos"),
-                     F.regexp_extract("text", r"\b(20\d{2})\b", 1).alias("y")))
-    nxt = heads.withColumn("h_next", F.lead("h_pos").over(Window.partitionBy("page_id").orderBy("h_pos")))
-    starts = (elements.filter(F.col("element") == "cell").groupBy("page_id", "table_index")
-              .agg(F.min("position").alias("t_pos")))
-    pair = (nxt.filter(F.col("y") != "").join(starts, "page_id")
-            .filter((F.col("t_pos") > F.col("h_pos")) & (F.col("h_next").isNull() | (F.col("t_pos") < F.col("h_next"))))
-            .groupBy("page_id", "h_pos", "y").agg(F.min("table_index").alias("table_index")))
-    keywords = {"major": ["ngành"], "group": ["tổ hợp", "khối"], "score": ["điểm"]}
-    heads_cells = elements.filter((F.col("element") == "cell") & (F.col("row_index") == 0)) \
-        .select("page_id", "table_index", "col_index", F.lower("text").alias("h"))
-    cols = heads_cells.groupBy("page_id", "table_index").agg(*[
-        F.max(F.when(sum((F.coalesce(F.col("h").contains(k), F.lit(False))).cast("int") for k in kws) > 0,
-                     F.col("col_index"))).alias(f) for f, kws in keywords.items()])
-    cells = elements.filter((F.col("element") == "cell") & (F.col("row_index") > 0)) \
-        .join(pair, ["page_id", "table_index"]).join(cols, ["page_id", "table_index"])
-    rows = cells.groupBy("page_id", "table_index", "y", "row_index").agg(*[
-        F.max(F.when(F.col("col_index") == F.col(f), F.col("text_without_view" if f == "major" else "text")))
-        .alias(f"v_{f}") for f in keywords])
-    score = F.regexp_replace("v_score", ",", ".").try_cast("double")
-    groups = F.array_distinct(F.regexp_extract_all(F.upper(F.coalesce("v_group", F.lit(""))), F.lit(f"({GROUP_CODE})"), 1))
-    return (rows.select("page_id", F.col("y").cast("int").alias("year"), F.col("v_major").alias("major_name"),
-                        F.explode_outer(groups).alias("subject_group"), score.alias("admission_score"))
-            .filter(F.col("major_name").isNotNull() & F.col("admission_score").between(10, 30)))
-
-
-# Header keywords of the generic cutoff-table extractor, in field order.
-TABLE_KEYWORDS: list[tuple[str, list[str]]] = [
-    ("school_name", ["trường", "tên trường"]),
-    ("school_code", ["mã trường"]),
-    ("major_name", ["ngành", "tên ngành"]),
-    ("major_code", ["mã ngành"]),
-    ("subject_group", ["tổ hợp", "khối"]),
-    ("admission_score", ["điểm chuẩn", "điểm"]),
-    ("quota", ["chỉ tiêu"]),
-]
-
-
-def extract_cutoff_tables(elements: DataFrame) -> DataFrame:
-    """Cutoff rows from every table with school and score columns.
-
-    Headers are assigned left to right: each takes the first field not yet
-    taken whose keyword it contains. Rows need a school and a valid score
-    (the scrape-time rules: a number in [0, 30]).
-    """
-    heads = (elements.filter((F.col("element") == "cell") & (F.col("row_index") == 0))
-             .groupBy("page_id", "table_index")
-             .agg(F.array_sort(F.collect_list(F.struct("col_index", F.lower("text").alias("h")))).alias("hs")))
-    init = F.create_map().cast("map<string,int>")
-
-    def assign(acc, h):
-        choice = None
-        for field, kws in TABLE_KEYWORDS:
-            hit = F.lit(False)
-            for kw in kws:
-                hit = hit | F.coalesce(h["h"].contains(kw), F.lit(False))
-            cond = hit & ~F.array_contains(F.map_keys(acc), field)
-            choice = F.when(cond, F.lit(field)) if choice is None else choice.when(cond, F.lit(field))
-        return F.when(choice.isNull(), acc).otherwise(
-            F.map_concat(acc, F.create_map(choice, h["col_index"])))
-
-    cols = heads.select("page_id", "table_index", F.aggregate("hs", init, assign).alias("columns"))
-    cols = cols.filter(F.array_contains(F.map_keys("columns"), "school_name")
-                       & F.array_contains(F.map_keys("columns"), "admission_score"))
-    cells = elements.filter((F.col("element") == "cell") & (F.col("row_index") > 0)) \
-        .join(cols, ["page_id", "table_index"])
-    fields = [f for f, _ in TABLE_KEYWORDS]
-    rows = cells.groupBy("page_id", "table_index", "row_index").agg(*[
-        F.max(F.when(F.col("col_index") == F.col("columns")[f], F.col("text"))).alias(f) for f in fields])
-    score = F.regexp_extract(F.regexp_replace("admission_score", ",", "."), r"\d+\.?\d*", 0)
-    value = F.when(score != "", score.try_cast("double"))
-    ok = F.col("school_name").isNotNull() & ~F.coalesce(F.col("admission_score").startswith("-"), F.lit(False)) \
-        & value.between(0, 30)
-    return rows.filter(ok).select("page_id", "table_index", "row_index", *fields[:-2],
-                                  value.alias("admission_score"),
-                                  F.regexp_extract(F.regexp_replace(F.coalesce("quota", F.lit("")), r"\.", ""), r"\d+", 0)
-                                  .try_cast("int").alias("quota"))
-
-
-def extract_school_cards(elements: DataFrame) -> DataFrame:
-    """School name, code and province from class-tagged cards, with inferred region and type.
-
-    A card is an element classed as a card, item or school; ``parent_table``
-    numbers the cards of a page. The class of an element in it tells its role in
-    English or Vietnamese; without a classed name, the card's heading is the
-    name. Nameless cards are dropped.
-    """
-    from admitlens.operators.directory import infer_region, infer_school_type
-    fields = elements.filter((F.col("element") == "card") & F.col("parent_table").isNotNull()).select(
-        "page_id", F.col("parent_table").alias("card"), F.lower("css_class").alias("c"), "tag", "text", "position")
-
-    def first(hit: Column) -> Column:
-        hit = hit & F.col("text").isNotNull()
-        return F.min_by(F.when(hit, F.col("text")), F.when(hit, F.col("position")))
-
-    cards = fields.groupBy("page_id", "card").agg(
-        F.coalesce(first(F.col("c").rlike(r"name|ten-truong")), first(F.col("tag").rlike(r"^h\d$"))).alias("school_name"),
-        first(F.col("c").rlike(r"code|ma-truong")).alias("school_code"),
-        F.regexp_replace(first(F.col("c").rlike(r"province|location|tinh|dia-chi")), r"^(?i:tỉnh|thành phố)\s+", "")
-        .alias("province"))
-    cards = cards.filter(F.col("school_name").isNotNull())
-    return cards.select("page_id", "card", "school_name", F.upper("school_code").alias("school_code"),
-                        "province", infer_region(F.col("province")).alias("region"),
-                        infer_school_type(F.col("school_name")).alias("school_type"))
-
-
 #: Words that tell what a column of a school page's table holds.
 DETAIL_WORDS = {"ordinal": ["stt", "số thứ tự"], "major": ["ngành"], "score": ["điểm"], "level": ["hệ", "loại hình"],
                 "groups": ["khối", "tổ hợp"], "note": ["ghi chú", "chú thích"]}

@@ -43,7 +43,7 @@ def seeded_years(spark: SparkSession) -> DataFrame:
 
 
 def seeded_groups(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(rules.SEEDED_SUBJECT_GROUPS,
+    return spark.createDataFrame([(code, " - ".join(subjects), *subjects) for code, subjects in rules.SEEDED_GROUPS.items()],
                                  "group_code string, group_name string, subject_1 string, "
                                  "subject_2 string, subject_3 string")
 

@@ -76,7 +76,8 @@ def run_export_normalized(spark: SparkSession, d: str, path: str | None = None,
     path = path or new_run_dir(spark, "export")
     S.write_export(S.export_rows(normalized_rows(spark, d)), path, fmt)
     spark.catalog.refreshByPath(path)
-    return S.read_export(spark, path, fmt).orderBy(F.desc("year"), "university_code", "major_name")
+    return S.read_export(spark, path, fmt).orderBy(
+        F.desc_nulls_last("year"), F.asc_nulls_last("university_code"), F.asc_nulls_last("major_name"))
 
 
 def run_reconcile_sources(spark, d):
@@ -130,4 +131,13 @@ def run_dataset_profile(spark, d):
 
 def run_build_school_directory(spark, d):
     from admitlens.operators.directory import build_school_directory
-    return build_school_directory(clean_rows(spark, d, keep_order=True))
+    return build_school_directory(clean_rows(spark, d, keep_order=True), read_table(spark, d, "directory_rules"))
+
+
+def run_merge_school_sources(spark: SparkSession, d: str, path: str | None = None) -> DataFrame:
+    """Write the register of schools from all sources and return it as written."""
+    from admitlens.operators.directory import merge_school_sources
+    from admitlens.operators.warehouse import new_run_dir, write_and_read
+    merged = merge_school_sources(read_table(spark, d, "school_directory"), _uni(spark, d), read_cutoff_rows(spark, d),
+                                  read_table(spark, d, "directory_rules"))
+    return write_and_read(spark, merged, path or new_run_dir(spark, "school_register"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from admitlens.operators import pages as Pg
 from admitlens.operators import scraped as S
+from admitlens.operators import site_pages as Sp
 from admitlens.session import materialize
 from admitlens.sources.tables import read_table
 
@@ -43,7 +44,7 @@ def run_canonicalize_links(spark, d):
 
 
 def run_explode_pages(spark, d):
-    return registered_elements(spark, d)
+    return registered_elements(spark, d).filter("element <> 'section'")
 
 
 def run_extract_school_links(spark, d):
@@ -154,17 +155,28 @@ def run_detail_page_status(spark, d):
     return Pg.detail_page_status(_pages(spark, d))
 
 
+def _site_pages(spark: SparkSession, d: str) -> tuple[DataFrame, DataFrame]:
+    """Elements of all pages of the second site that were delivered, and the pages; each is parsed once."""
+    pages = read_table(spark, d, "site_pages").filter("http_status = 200")
+    return materialize(Pg.explode_pages(pages)), pages
+
+
 def run_extract_positional_cutoffs(spark, d):
-    return Pg.extract_positional_cutoffs(registered_elements(spark, d, "site_pages"))
+    return Sp.extract_positional_cutoffs(*_site_pages(spark, d))
 
 
 def run_extract_yearly_sections(spark, d):
-    return Pg.extract_yearly_sections(registered_elements(spark, d, "site_pages"), spark)
+    return Sp.extract_yearly_sections(*_site_pages(spark, d))
 
 
 def run_extract_cutoff_tables(spark, d):
-    return Pg.extract_cutoff_tables(registered_elements(spark, d, "site_pages"))
+    return Sp.extract_cutoff_tables(*_site_pages(spark, d))
 
 
 def run_extract_school_cards(spark, d):
-    return Pg.extract_school_cards(registered_elements(spark, d, "site_pages"))
+    return Sp.extract_school_cards(_site_pages(spark, d)[0])
+
+
+def run_crawl_site_to_files(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
+    from admitlens.operators.warehouse import new_run_dir
+    return Sp.crawl_site_to_files(spark, *_site_pages(spark, d), out_dir or new_run_dir(spark, "site"))

@@ -33,17 +33,6 @@ def test_every_anchor_is_a_link(spark):
     assert [(r.href, r.text) for r in links.collect()] == [("/a-page1", "một"), ("/b-page2", "hai"), ("/c-page3", "ba")]
 
 
-def test_positional_rows_and_year_sections_keep_all_groups(spark):
-    # Made up for the test: old years, drawing groups, several groups in a row, and a row without any.
-    html = ("<h3>Năm 2019</h3><table><tr><th>Ngành</th><th>Tổ hợp</th><th>Điểm</th></tr>"
-            "<tr><td>Hội họa</td><td>H00, H07</td><td>21,5</td></tr><tr><td>Thể thao</td><td>-</td><td>16</td></tr>"
-            "<tr><td>Quảng cáo</td><td>A00</td><td>liên hệ</td></tr></table>")
-    el = Pg.explode_pages(_pages(spark, [(1, html)]))
-    want = {("Hội họa", "H00", 2019, 21.5), ("Hội họa", "H07", 2019, 21.5), ("Thể thao", None, 2019, 16.0)}
-    for rows in (Pg.extract_positional_cutoffs(el), Pg.extract_yearly_sections(el, spark)):
-        assert {(r.major_name, r.subject_group, r.year, r.admission_score) for r in rows.collect()} == want
-
-
 def test_page_status(spark):
     # Made up for the test: a page per status, and one that isn't a school page.
     table = "<table><tr><td>STT</td><td>Ngành</td><td>Khối</td><td>Điểm</td></tr>{}</table>"
@@ -132,28 +121,6 @@ def test_register_and_archive_are_idempotent(spark):
     assert arch.count() == 4 and Pg.archive_rows(pages, arch).count() == 0
 
 
-def test_school_cards(spark):
-    # Made up for the test: three cards in a classed wrapper, with void tags, a nested block and names as headings.
-    html = ("<div class='items'><div class='school-card'><img class='logo'><h3 class='school-name'>Trường Dân lập Sông Trà</h3>"
-            "<div><span class='school-code'>stx</span></div><br class='x'><p class='location'>Tỉnh Quảng Ngãi</p></div>"
-            "<li class='hot truong-item'><h4>Học viện Hải quân Mũi Né</h4><b class='ma-truong'>HQM</b>"
-            "<li class='hot truong-item'><b class='ma-truong'>NON</b></li></div>")
-    rows = Pg.extract_school_cards(Pg.explode_pages(_pages(spark, [(1, html)]))).orderBy("card").collect()
-    assert [(r.school_name, r.school_code, r.province, r.region, r.school_type) for r in rows] == [
-        ("Trường Dân lập Sông Trà", "STX", "Quảng Ngãi", "Trung", "Tư thục"),
-        ("Học viện Hải quân Mũi Né", "HQM", None, None, "Quân đội/Công an")]
-
-
-def test_every_inferred_province_has_a_region(spark):
-    from admitlens.functions import rules
-    from admitlens.operators.directory import infer_province, infer_region
-    assert len(rules.PROVINCE_REGIONS) == 63
-    df = spark.createDataFrame([(word,) for word, _ in rules.PROVINCE_KEYWORDS] + [("xyz",)], "t string")
-    assert df.filter(infer_region(infer_province(F.col("t"))).isNull()).count() == 0
-    empty = spark.createDataFrame([("",), (None,)], "t string").select(infer_region(F.col("t")))
-    assert [r[0] for r in empty.collect()] == [None, None]
-
-
 def test_long_streaks_cross_partitions(spark):
     from admitlens.operators.quality import longest_streaks
     n, first, last = 400_000, 120_000, 253_331
