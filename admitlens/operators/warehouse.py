@@ -91,40 +91,46 @@ def build_star_schema(report: DataFrame) -> dict[str, DataFrame]:
 
 
 def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
-    """Violations of the warehouse's unique, not-null, foreign-key and allowed-value rules."""
-    f, s, m, y, g = (tables[k] for k in ["fact_admission", "dim_school", "dim_major", "dim_year",
-                                         "dim_subject_group"])
-
-    def dup(df: DataFrame, keys: list[str]) -> Column:
-        return df.groupBy(*keys).agg((F.count(F.lit(1)) - 1).alias("d")).agg(F.sum("d").alias("v"))
-
-    def orphans(key: str, dim: DataFrame) -> DataFrame:
-        return (f.filter(F.col(key).isNotNull()).join(dim.select(key), key, "left_anti")
-                .agg(F.count(F.lit(1)).alias("v")))
-
-    def not_in(col: str, allowed: list[str]) -> DataFrame:
-        return f.agg(F.count_if(F.col(col).isNotNull() & ~F.col(col).isin(*allowed)).alias("v"))
-
-    checks = [
-        ("fact_score_range", f.agg(F.count_if(~F.col("admission_score").between(0, 30)).alias("v"))),
-        ("fact_keys_not_null", f.agg(F.count_if(F.col("school_key").isNull() | F.col("year_key").isNull()
-                                                | F.col("subject_group_key").isNull()).alias("v"))),
-        ("fact_school_fk", orphans("school_key", s)),
-        ("fact_major_fk", orphans("major_key", m)),
-        ("fact_year_fk", orphans("year_key", y)),
-        ("fact_group_fk", orphans("subject_group_key", g)),
-        ("school_key_unique", dup(s, ["school_key"])),
-        ("major_name_unique", dup(m, ["major_name"])),
-        ("year_unique", dup(y, ["year"])),
-        ("group_code_unique", dup(g, ["group_code"])),
-        ("competition_level_enum", not_in("competition_level", rules.COMPETITION_LEVELS)),
-        ("score_trend_enum", not_in("score_trend", rules.TRENDS)),
-        ("school_type_enum", s.agg(F.count_if(F.col("school_type").isNotNull()
-                                              & ~F.col("school_type").isin(*rules.SCHOOL_TYPES)).alias("v"))),
-    ]
-    parts = [df.select(F.lit(name).alias("rule"), F.coalesce(F.col("v"), F.lit(0)).cast("bigint").alias("violations"))
-             for name, df in checks]
-    return reduce(DataFrame.unionByName, parts)
+    """Violations of the warehouse's unique, not-null, foreign-key and allowed-value rules.
+
+    Each table is read once. Its rows give one tagged key for each rule that concerns them, and all
+    rules are counted in one aggregate by rule and key.
+    """
+    def row(rule: str, key: Column, use: Column | int = 0, have: int = 0, bad: Column | None = None) -> Column:
+        flag = F.lit(False) if bad is None else F.coalesce(bad, F.lit(False))
+        use = F.lit(use) if isinstance(use, int) else use.cast("int")
+        return F.struct(F.lit(rule).alias("rule"), key.cast("long").alias("key"), use.alias("use"), F.lit(have).alias("have"),
+                        flag.cast("int").alias("bad"))
+
+    def fails(rule: str, bad: Column) -> Column:
+        return row(rule, F.lit(0), bad=bad)
+
+    def outside(rule: str, column: str, allowed: list[str]) -> Column:
+        return fails(rule, F.col(column).isNotNull() & ~F.col(column).isin(*allowed))
+
+    dims = [("fact_school_fk", "school_key", "dim_school", "school_key_unique", F.col("school_key")),
+            ("fact_major_fk", "major_key", "dim_major", "major_name_unique", F.xxhash64("major_name")),
+            ("fact_year_fk", "year_key", "dim_year", "year_unique", F.col("year")),
+            ("fact_group_fk", "subject_group_key", "dim_subject_group", "group_code_unique", F.xxhash64("group_code"))]
+    missing = F.col("school_key").isNull() | F.col("year_key").isNull() | F.col("subject_group_key").isNull()
+    checks = {"fact_admission": [
+        fails("fact_score_range", ~F.col("admission_score").between(0, 30)), fails("fact_keys_not_null", missing),
+        outside("competition_level_enum", "competition_level", rules.COMPETITION_LEVELS),
+        outside("score_trend_enum", "score_trend", rules.TRENDS),
+        *(row(fk, F.col(key), use=F.col(key).isNotNull()) for fk, key, *_ in dims)]}
+    for fk, key, table, unique, value in dims:
+        checks[table] = [row(fk, F.col(key), have=1), row(unique, value, have=1)]
+    checks["dim_school"].append(outside("school_type_enum", "school_type", rules.SCHOOL_TYPES))
+
+    rows = reduce(DataFrame.union, (tables[name].select(F.inline(F.array(*rows))) for name, rows in checks.items()))
+    keys = rows.groupBy("rule", "key").agg(*(F.sum(c).alias(c) for c in ("use", "have", "bad")))
+    count = (F.when(F.col("rule").endswith("_fk"), F.when(F.col("have") == 0, F.col("use")).otherwise(0))
+             .when(F.col("rule").endswith("_unique"), F.col("have") - 1).otherwise(F.col("bad")))
+    found = keys.groupBy("rule").agg(F.sum(count).alias("violations"))
+    names = ["fact_score_range", "fact_keys_not_null", *(d[0] for d in dims), *(d[3] for d in dims), "competition_level_enum",
+             "score_trend_enum", "school_type_enum"]
+    return (rows.sparkSession.createDataFrame([(n,) for n in names], "rule string").join(found, "rule", "left")
+            .select("rule", F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations")))
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -147,33 +153,68 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
-def insert_missing(spark: SparkSession, new: DataFrame, path: str, keys: list[str]) -> int:
-    """Append rows of ``new`` whose natural key is absent from the table at ``path``; return how many."""
-    existing = _read_or_none(spark, path)
+def stage_missing(new: DataFrame, path: str, keys: list[str], staged: str) -> int:
+    """Write rows of ``new`` whose natural key is absent from the table at ``path`` to ``staged``; return how many."""
+    existing = _read_or_none(new.sparkSession, path)
     rows = new.dropDuplicates(keys) if existing is None else \
         join_null_safe(new.dropDuplicates(keys), existing.select(*keys), keys, "left_anti")
     obs = Observation(f"loaded_{uuid.uuid4().hex}")
-    rows.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(path)
+    rows.observe(obs, F.count(F.lit(1)).alias("n")).write.parquet(staged)
     return int(obs.get["n"])
 
 
+def publish_staged(spark: SparkSession, path: str) -> None:
+    """Move the files of complete loads into the warehouse's tables, dimensions first.
+
+    A load is complete once its folder is marked ``_ready``. If the moves break off, the next call makes up for the
+    rest; files have unique names, so none is added twice.
+    """
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(f"{path}/_loads")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for load in fs.listStatus(folder) if fs.exists(folder) else []:
+        load = load.getPath()
+        done = jvm.org.apache.hadoop.fs.Path(load, "_done")
+        if fs.exists(done) or not fs.exists(jvm.org.apache.hadoop.fs.Path(load, "_ready")):
+            continue
+        for name in NATURAL_KEYS:
+            staged, table = (jvm.org.apache.hadoop.fs.Path(base, name) for base in (load, jvm.org.apache.hadoop.fs.Path(path)))
+            if fs.exists(staged):
+                fs.mkdirs(table)
+                for file in fs.listStatus(staged):
+                    if file.getPath().getName().startswith("part-"):
+                        fs.rename(file.getPath(), jvm.org.apache.hadoop.fs.Path(table, file.getPath().getName()))
+                spark.catalog.refreshByPath(f"{path}/{name}")
+        fs.create(done).close()
+
+
+def load_tables(spark: SparkSession, tables: dict[str, DataFrame], path: str) -> dict[str, int]:
+    """Append the new rows of all tables together: none shows before all of them are written."""
+    publish_staged(spark, path)
+    load = f"{path}/_loads/{uuid.uuid4().hex}"
+    loaded = {name: stage_missing(df, f"{path}/{name}", NATURAL_KEYS[name], f"{load}/{name}") for name, df in tables.items()}
+    ready = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{load}/_ready")
+    ready.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(ready).close()
+    publish_staged(spark, path)
+    return loaded
+
+
 def seed_warehouse(spark: SparkSession, path: str) -> None:
     """Create the warehouse with its seeded years, subject groups and regions."""
     seeds = {"dim_year": seeded_years(spark).select(F.col("year").cast("long").alias("year_key"), "year",
                                                     "period_label"),
              "dim_subject_group": seeded_groups(spark).select(surrogate("group_code").alias("subject_group_key"), "*"),
              "dim_region": spark.createDataFrame(rules.REGIONS, "region_code string, region_name string, area string")}
-    for name, df in seeds.items():
-        insert_missing(spark, df, f"{path}/{name}", NATURAL_KEYS[name])
+    load_tables(spark, seeds, path)
 
 
 def load_warehouse(spark: SparkSession, tables: dict[str, DataFrame], path: str) -> dict[str, int]:
-    """Append dimensions, then facts; rows whose natural key exists are skipped, never updated.
+    """Append dimensions and facts; rows whose natural key exists are skipped, never updated.
 
-    Regions are fixed and come with :func:`seed_warehouse`.
+    A load that breaks off leaves the warehouse as it was. Regions are fixed and come with :func:`seed_warehouse`.
     """
     order = ["dim_school", "dim_major", "dim_year", "dim_subject_group", "fact_admission"]
-    return {name: insert_missing(spark, tables[name], f"{path}/{name}", NATURAL_KEYS[name]) for name in order}
+    return load_tables(spark, {name: tables[name] for name in order}, path)
 
 
 def write_and_read(spark: SparkSession, df: DataFrame, path: str, mode: str = "overwrite",

@@ -111,3 +111,38 @@ def test_etl_from_csv_files(spark, tmp_path):
     assert [(r.year, r.score_trend) for r in only] == [(2023, "Không xác định")]
     with pytest.raises(FileNotFoundError):
         etl_cutoff_files(spark, str(tmp_path / "raw"), years=[1999])
+
+
+def test_a_load_that_breaks_off_shows_nothing(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "wh")
+    W.seed_warehouse(spark, path)
+    years = spark.createDataFrame([(2031, 2031)], "year_key long, year int").withColumn("period_label", F.lit("x"))
+    groups = spark.read.parquet(f"{path}/dim_subject_group").limit(1).withColumns({"group_code": F.lit("Z99"), "subject_group_key": F.lit(1).cast("long")})
+
+    def count(name):
+        spark.catalog.refreshByPath(f"{path}/{name}")
+        return spark.read.parquet(f"{path}/{name}").count()
+
+    before = count("dim_year"), count("dim_subject_group")
+    with pytest.raises(Exception):
+        W.load_tables(spark, {"dim_year": years, "dim_subject_group": groups.withColumn("group_name", F.raise_error(F.lit("lost")))}, path)
+    assert (count("dim_year"), count("dim_subject_group")) == before
+    # Written in full, but stopped before its files were moved: the next load publishes it and adds nothing itself
+    with monkeypatch.context() as m:
+        m.setattr(W, "publish_staged", lambda *_: None)
+        W.load_tables(spark, {"dim_year": years}, path)
+    assert count("dim_year") == before[0]
+    assert W.load_tables(spark, {"dim_year": years, "dim_subject_group": groups}, path) == {"dim_year": 0, "dim_subject_group": 1}
+    assert (count("dim_year"), count("dim_subject_group")) == (before[0] + 1, before[1] + 1)
+
+
+def test_constraint_violations_are_counted(spark, sf001):
+    tables = W.build_star_schema(report_rows(spark, sf001).limit(50))
+    fact, schools = tables["fact_admission"], tables["dim_school"]
+    one = fact.limit(1).withColumns({"school_key": F.lit(None).cast("long"), "major_key": F.lit(5).cast("long"), "admission_score": F.lit(31).cast("decimal(5,2)"),
+                                     "score_trend": F.lit("?"), "competition_level": F.lit(None).cast("string")})
+    broken = tables | {"fact_admission": fact.union(one).union(one), "dim_year": tables["dim_year"].union(tables["dim_year"].filter("year = 2020")),
+                       "dim_school": schools.withColumn("school_type", F.lit("?"))}
+    got = {r.rule: r.violations for r in W.check_constraints(broken).filter("violations > 0").collect()}
+    assert got == {"fact_score_range": 2, "fact_keys_not_null": 2 + fact.filter("subject_group_key is null").count(), "fact_major_fk": 2,
+                   "year_unique": 1, "score_trend_enum": 2, "school_type_enum": schools.count()}
