@@ -19,7 +19,8 @@ from admitlens.llm.tables import store
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality classifier takes for label 0."""
     model = quality.fit_quality(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return quality.score_quality(docs, model, score_col="_score").filter("_score >= 0.5").drop("_score")
+    score = "_" + max([*docs.columns, "score"], key=len)
+    return quality.score_quality(docs, model, score_col=score).filter(F.col(score) >= 0.5).select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
