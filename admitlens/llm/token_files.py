@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from admitlens.llm.tables import store
 
 BLOCK_TOKENS = 1 << 19
-_ROUNDS, _LEAST, _MEMO_ENTRIES, _MEMO_CHARS = 8, 1 << 7, 1 << 20, 64
+_MEMO_ENTRIES, _MEMO_CHARS = 1 << 20, 64
 
 #: Words that the tokenizer's rules for splitting and normal forms leave whole, and signs after them that stand apart
 _PLAIN, _SIGNS = re.compile("[a-zà-öø-ÿ]+"), ".,;:!?#$%&*"
@@ -81,40 +81,62 @@ def _words(tokenizer_file: str) -> WordIds:
     return WordIds(tokenizer_file)
 
 
-def compress(ids: np.ndarray, counts: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Symbols, rules and their lengths. No rule reaches past the end of a text."""
-    symbols, rules = ids.astype(np.uint32), np.zeros((0, 2), np.uint32)
-    last = np.zeros(len(ids), bool)
+def compress(ids: np.ndarray, counts: np.ndarray, first_rule: int,
+             least_count: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Symbols, rules and their lengths. No rule reaches past the end of a text.
+
+    All frequent pairs get rules at the same time, until no pair stands at least
+    ``least_count`` times. Unset, that is once in 65,536 ids, but never under 4:
+    a rule takes as much room as three symbols, and each use saves one.
+    """
+    least = least_count or max(4, len(ids) >> 16)
+    symbols, last = ids.astype(np.uint32), np.zeros(len(ids), bool)
     last[np.cumsum(counts) - 1] = True
-    for _ in range(_ROUNDS):
-        if len(symbols) < 2:
-            break
-        pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
-        slot = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(46)).astype(np.int64)
-        often = np.flatnonzero((np.bincount(slot, minlength=1 << 18) >= _LEAST)[slot] & ~last[:-1])
-        found, which, n = np.unique(pairs[often], return_inverse=True, return_counts=True)
-        frequent = n >= _LEAST
+    rules, lengths, newest = np.zeros((0, 2), np.uint32), np.zeros(0, np.uint32), 0
+    while len(symbols) > 1:
+        # Only pairs with a new symbol can have become frequent; all are looked at again when there are no such pairs left.
+        new = symbols >= newest
+        at = np.flatnonzero((new[:-1] | new[1:]) & ~last[:-1])
+        left, right = symbols[at], symbols[at + 1]
+        slot = ((left * np.uint32(0x9E3779B1) + right * np.uint32(0x85EBCA77)) >> np.uint32(12)).astype(np.int64)
+        often = np.bincount(slot, minlength=1 << 20)[slot] >= least
+        at, pairs = at[often], left[often].astype(np.uint64) << np.uint64(32) | right[often]
+        order = np.argsort(pairs)
+        pairs = pairs[order]
+        first = np.flatnonzero(np.diff(pairs, prepend=~pairs[:1]))
+        n = np.diff(first, append=len(pairs))
+        frequent = n >= least
         if not frequent.any():
-            break
-        number = np.cumsum(frequent) - 1
-        at, rule = often[frequent[which]], number[which[frequent[which]]]
-        run = np.concatenate([[True], at[1:] != at[:-1] + 1])  # of overlapping pairs every other one is replaced
-        offset = np.arange(len(at)) - np.flatnonzero(run)[np.cumsum(run) - 1]
-        at, rule = at[offset % 2 == 0], rule[offset % 2 == 0]
-        symbols = symbols.copy()
-        symbols[at] = first_rule + len(rules) + rule
-        last[at] = last[at + 1]
+            if not newest:
+                break
+            newest = 0
+            continue
+        newest = first_rule + len(rules)
+        made = np.zeros(len(symbols), np.uint32)
+        uses = np.repeat(frequent, n)
+        made[at[order[uses]]] = newest + np.repeat(np.cumsum(frequent) - 1, n)[uses]
+        at = np.flatnonzero(made)
+        run = np.diff(at, prepend=-2) != 1  # of overlapping pairs every other one is replaced
+        at = at[(np.arange(len(at)) - np.flatnonzero(run)[np.cumsum(run) - 1]) % 2 == 0]
+        symbols[at], last[at] = made[at], last[at + 1]
         keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
         symbols, last = symbols[keep], last[keep]
-        new = found[frequent]
-        rules = np.concatenate([rules, np.stack([new >> np.uint64(32), new & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32)])
-    lengths = np.ones(len(rules), np.uint32)
-    for i, pair in enumerate(rules.tolist()):
-        lengths[i] = sum(int(lengths[x - first_rule]) if x >= first_rule else 1 for x in pair)
+        pairs = pairs[first[frequent]]
+        pairs = np.stack([pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32)
+        rules = np.concatenate([rules, pairs])
+        lengths = np.concatenate([lengths, _sizes(pairs, lengths, first_rule).sum(1, dtype=np.uint32)])
     return symbols, rules, lengths
 
 
+def _sizes(symbols: np.ndarray, lengths: np.ndarray, first_rule: int) -> np.ndarray:
+    """How many token ids each symbol stands for."""
+    size = np.ones(symbols.shape, np.int64)
+    made = symbols >= first_rule
+    size[made] = lengths[symbols[made] - first_rule]
+    return size
+
+
 def expand(symbols: np.ndarray, rules: np.ndarray, first_rule: int) -> np.ndarray:
     while len(at := np.flatnonzero(symbols >= first_rule)):
         size = np.ones(len(symbols), np.int64)
@@ -129,9 +151,7 @@ def expand(symbols: np.ndarray, rules: np.ndarray, first_rule: int) -> np.ndarra
 def read_part(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, first_rule: int,
               begin: int, end: int) -> np.ndarray:
     """Token ids ``begin`` to ``end`` of a block; only the symbols that hold them are expanded."""
-    size = np.ones(len(symbols), np.int64)
-    made = symbols >= first_rule
-    size[made] = lengths[symbols[made] - first_rule]
+    size = _sizes(symbols, lengths, first_rule)
     stop = np.cumsum(size)
     low, high = np.searchsorted(stop, begin, "right"), np.searchsorted(stop, end, "left") + 1
     skip = begin - (stop[low] - size[low]) if low < len(stop) else 0
@@ -139,12 +159,14 @@ def read_part(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, first
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 2, id_col: str = "doc_id",
-                 text_col: str = "text", block_tokens: int = BLOCK_TOKENS, first_rule: int = 1 << 20) -> None:
+                 text_col: str = "text", block_tokens: int = BLOCK_TOKENS, first_rule: int = 1 << 20,
+                 least_count: int | None = None) -> None:
     """Encode every whole text, append ``end_id`` to each, and write the ids in ascending order of the texts' ids.
 
     A null text is encoded as an empty one: only its end id is written. Rows
     with a null id come first; rows with equal ids are ordered by a hash of
-    their text. ``first_rule`` must be above all ids. Other columns aren't written.
+    their text. ``first_rule`` must be above all ids. Pairs that stand ``least_count`` times in
+    a block are replaced (see :func:`compress`). Other columns aren't written.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -154,7 +176,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
 
         def packed() -> pa.RecordBatch:
             n = np.concatenate(counts)
-            symbols, rules, lengths = compress(np.concatenate(ids), n, first_rule)
+            symbols, rules, lengths = compress(np.concatenate(ids), n, first_rule, least_count)
             return pa.RecordBatch.from_pydict({
                 "shard": pa.array([shard], pa.int32()), "block": pa.array([block], pa.int32()),
                 "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())), "counts": pa.array([n], pa.list_(pa.int64())),
