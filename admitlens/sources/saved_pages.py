@@ -3,35 +3,51 @@
 from __future__ import annotations
 
 import gzip
-import re
 import zlib
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_FILE = re.compile(r"([^/]+)/(\d+)\.html(\.gz)?$")
+_FILE = r"([^/]+)/(\d+)\.html(\.gz)?$"
+_TEXTS = pa.schema([("path", pa.string()), ("html", pa.string()), ("error", pa.string())])
 
 
-def _read(file: tuple[str, bytes]) -> tuple:
-    path, data = file
-    name = _FILE.search(path)
-    page, year = (int(name[2]), int(name[1]) if name[1].isdigit() else None) if name else (None, None)
+def _text(path: str, data: bytes) -> tuple[str | None, str | None]:
+    """The HTML in a file, or what is wrong with it."""
     try:
-        html = (gzip.decompress(data) if path.endswith(".gz") and data else data).decode("utf-8")
-        return path, page, year, html, None if name else "not named like a saved page"
+        return (gzip.decompress(data) if path.endswith(".gz") and data else data).decode("utf-8"), None
     except (OSError, EOFError, UnicodeDecodeError, zlib.error) as error:
-        return path, page, year, None, f"{type(error).__name__}: {error}"
+        return None, f"{type(error).__name__}: {error}"
+
+
+def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path, data in zip(batch.column("path").to_pylist(), batch.column("content")):
+            yield pa.RecordBatch.from_pylist([dict(zip(_TEXTS.names, (path, *_text(path, data.as_py()))))], _TEXTS)
 
 
 def read_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file ``<year>/<page_id>.html`` or ``.html.gz``: path, page_id, year, html and error.
 
     ``year`` is null for files under ``unknown``. A file that is damaged or not
-    UTF-8 has a null ``html`` and says why in ``error``. Files are read as an RDD
-    because Spark's file sources leave out empty ones.
+    UTF-8, or has another name, says why in ``error``; what can't be decoded has
+    a null ``html``. Spark lists the files and reads many small ones in one task.
+    It leaves out empty files, so those are added from its own list.
     """
-    files = spark.sparkContext.binaryFiles(f"{folder}/*/*.html*")
-    return spark.createDataFrame(files.map(_read), "path string, page_id long, year int, html string, error string")
+    files = spark.read.format("binaryFile").load(f"{folder}/*/*.html*")
+    place = F.col("_metadata.file_path").alias("path")
+    texts = files.select(place, "content").mapInArrow(_decode, "path string, html string, error string")
+    # The list writes file:///a where the metadata column has file:/a.
+    listed = spark.createDataFrame([(path.replace(":///", ":/", 1),) for path in files.inputFiles()], "path string")
+    empty = listed.join(files.select(place), "path", "left_anti")
+    pages = texts.unionByName(empty.select("path", F.lit("").alias("html"), F.lit(None).cast("string").alias("error")))
+    page = F.regexp_extract("path", _FILE, 2)
+    return pages.select(
+        "path", page.try_cast("long").alias("page_id"),
+        F.regexp_extract("path", _FILE, 1).try_cast("int").alias("year"), "html",
+        F.coalesce("error", F.when(page == "", "not named like a saved page")).alias("error"))
 
 
 def restore_pages(spark: SparkSession, folder: str, report_path: str) -> DataFrame:

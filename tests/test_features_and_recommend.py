@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from admitlens.operators.features import add_features, major_group
-from admitlens.operators.recommend import one_applicant, recommend_cohort, student_totals
+from admitlens.operators.recommend import enrich, one_applicant, recommend_cohort, student_totals
 
 CLEAN = ("school_code string, school_name string, major_code string, major_name string, subject_group string, "
          "admission_score decimal(5,2), quota int, admission_method string, year int, source_url string, "
@@ -61,6 +61,21 @@ def test_recommendation_order_and_bands(spark):
     assert [r.school_name for r in recommend_cohort(rep, careful).orderBy("rank").collect()] == ["p", "q"]
 
 
+def test_recommendations_with_cluster_and_forecast(spark):
+    # Made up for the test: one programme has a forecast of its own, one only a forecast for another subject group.
+    from decimal import Decimal as D
+    rep = _report(spark, [(school, "Thú y", "B00", 2022, D(cut), "g", "T", "Công lập") for school, cut in (("p", "16"), ("q", "18.5"))])
+    recs = recommend_cohort(rep, one_applicant(spark, (7.0, 6.0, 7.0), "B00"))
+    clusters = spark.createDataFrame([("q", 1, "Tốp đầu"), ("z", 0, "Khác")], "school_name string, cluster int, cluster_label string")
+    forecasts = spark.createDataFrame([("p", "Thú y", "B00", 16.5, "Tăng"), ("q", "Thú y", "A00", 19.0, "Giảm")],
+                                      "school_name string, major_name string, subject_group string, predicted_score double, trend string")
+    got = {r.school_name: (r.rank, r.cluster_label, r.forecast_score, r.forecast_trend) for r in enrich(recs, clusters, forecasts).collect()}
+    assert got == {"p": (1, None, 16.5, "Tăng"), "q": (2, "Tốp đầu", None, None)}
+    plain = enrich(recs, None, None)
+    assert plain.columns == enrich(recs, clusters, forecasts).columns
+    assert {(r.cluster_label, r.forecast_score, r.forecast_trend) for r in plain.collect()} == {(None, None, None)}
+
+
 def test_cohort_equals_brute_force(spark, sf001):
     """Every applicant's list equals a direct per-applicant ranking over all candidates."""
     from admitlens.plans.inputs import report_rows
@@ -104,3 +119,13 @@ def test_cohort_equals_brute_force(spark, sf001):
             want[(a.applicant_id, i + 1)] = (x[2], x[3], x[4])
     assert got.keys() == want.keys()
     assert all(got[k][:2] == want[k][:2] for k in want)
+
+
+def test_dataset_profile(spark):
+    from admitlens.operators.quality import dataset_profile
+    rows = [("p", "Luật", 2022, 20.0), ("p", "Thú y", 2021, 23.0), ("q", "Luật", 2022, None), (None, "Luật", 2022, 26.0)]
+    df = spark.createDataFrame(rows, "school_name string, major_name string, year int, admission_score double")
+    r = dataset_profile(df).first()
+    assert (r.rows, r.n_schools, r.n_majors, r.years) == (4, 2, 2, [2021, 2022])
+    assert (r.score_mean, r.score_std, r.score_min, r.score_max) == (23.0, 3.0, 20.0, 26.0)
+    assert {c.column: c["count"] for c in r.non_null} == {"school_name": 3, "major_name": 4, "year": 4, "admission_score": 3}
