@@ -1,7 +1,9 @@
 """Cutoffs and schools from the pages of a site with national tables, school pages and school cards.
 
 All functions take the elements that :func:`~admitlens.operators.pages.explode_pages`
-found and the pages themselves (``page_id``, ``url``, ``year``).
+found and the pages themselves (``page_id``, ``url``, ``year``). Pages are small
+files with many elements, so Spark takes elements for far smaller than they are;
+joins ask for a merge, or it would send all cells to the driver and every task.
 """
 
 from __future__ import annotations
@@ -55,7 +57,7 @@ def _field_rows(elements: DataFrame, headers: list[tuple[str, list[str]]], leftm
     fields = [f for f, _ in headers]
     heads = (cells.filter("row_index = 0").withColumn("means", means).groupBy("page_id", "table_index")
              .agg(*(pick(F.when(F.col("means") == f, F.col("col_index"))).alias(f"at_{f}") for f in fields)))
-    return (cells.filter("row_index > 0").join(heads, ["page_id", "table_index"]).groupBy("page_id", "table_index", "row_index").agg(
+    return (cells.filter("row_index > 0").join(heads.hint("merge"), ["page_id", "table_index"]).groupBy("page_id", "table_index", "row_index").agg(
         *(F.max(F.when(F.col("col_index") == F.col(f"at_{f}"), F.col("text"))).alias(f) for f in fields),
         *(F.first(f"at_{f}").alias(f"at_{f}") for f in fields), F.max("col_index").alias("last"))
         .withColumn("reach", F.greatest(*(f"at_{f}" for f in fields))))
@@ -68,7 +70,7 @@ def national_lines(elements: DataFrame, pages: DataFrame) -> DataFrame:
     """
     rows = _field_rows(elements, NATIONAL_HEADERS, leftmost=True).filter("at_school_name is not null and at_admission_score is not null")
     url_year = F.regexp_extract("url", r"(20\d{2})", 1).try_cast("int")
-    return rows.join(pages.select("page_id", "url", F.coalesce("year", url_year).alias("year")), "page_id").select(
+    return rows.join(pages.select("page_id", "url", F.coalesce("year", url_year).alias("year")).hint("merge"), "page_id").select(
         "page_id", "table_index", "row_index", _filled(scraped_text(F.col("school_code"))).alias("school_code"),
         _filled(scraped_school(F.col("school_name"))).alias("school_name"), _filled(scraped_text(F.col("major_code"))).alias("major_code"),
         _filled(scraped_major(F.col("major_name"))).alias("major_name"), _filled(scraped_group(F.col("subject_group"))).alias("subject_group"),
@@ -99,7 +101,7 @@ def extract_positional_cutoffs(elements: DataFrame, pages: DataFrame, default_ye
     rows = rows.select("page_id", F.col("c")[0]["t"].alias("major_name"), _number(F.col("c")[2]["t"]).alias("admission_score"),
                        F.explode(F.when(F.size(groups) > 0, groups).otherwise(F.array(F.lit(default_group)))).alias("subject_group"))
     rows = rows.filter((F.col("major_name") != "") & ~F.lower("major_name").contains("tra cứu") & F.col("admission_score").between(10, 30))
-    return rows.join(pages.select("page_id", "url"), "page_id").join(years, "page_id", "left").select(
+    return rows.join(pages.select("page_id", "url").hint("merge"), "page_id").join(years.hint("merge"), "page_id", "left").select(
         "page_id", _page_code(F.col("url")).alias("school_code"), "major_name", "subject_group", "admission_score",
         F.coalesce("year", F.lit(default_year)).alias("year"), F.col("url").alias("source_url"))
 
@@ -115,7 +117,8 @@ def section_lines(elements: DataFrame, pages: DataFrame) -> DataFrame:
     years = elements.filter("element = 'section'").select("page_id", "table_index", F.col("text").cast("int").alias("year"))
     names = (elements.filter("element = 'heading' and tag = 'h1'").groupBy("page_id").agg(F.min_by("text", "position").alias("school_name")))
     group = _filled(F.regexp_extract(F.coalesce("subject_group", F.lit("")), GROUP, 1))
-    rows = rows.join(years, ["page_id", "table_index"]).join(pages.select("page_id", "url"), "page_id").join(names, "page_id", "left").select(
+    rows = (rows.join(years.hint("merge"), ["page_id", "table_index"]).join(pages.select("page_id", "url").hint("merge"), "page_id")
+            .join(names.hint("merge"), "page_id", "left")).select(
         "page_id", "table_index", "row_index", _page_code(F.col("url")).alias("school_code"), "school_name",
         _filled(F.regexp_replace("major_code", r"\D", "")).alias("major_code"), "major_name",
         F.coalesce(group, F.lit("A00")).alias("subject_group"), _number(F.col("admission_score")).alias("admission_score"),
@@ -160,7 +163,7 @@ def crawl_site_to_files(spark: SparkSession, elements: DataFrame, pages: DataFra
     """
     national = national_lines(elements, pages)
     lines = national.unionByName(section_lines(elements, pages), allowMissingColumns=True).filter(F.col("year").isin(*years))
-    lines = lines.join(pages.select("page_id", F.col("fetched_at").alias("crawled_at")), "page_id").withColumn(
+    lines = lines.join(pages.select("page_id", F.col("fetched_at").alias("crawled_at")).hint("merge"), "page_id").withColumn(
         "admission_method", F.coalesce("admission_method", F.lit(rules.DEFAULT_METHOD)))
     columns = [c.split()[0] for c in CUTOFF_FILE_SCHEMA.split(", ")]
     school = F.struct(F.upper("school_code").alias("code"), F.when(F.col("school_code").isNull(), F.col("school_name")).alias("name"))

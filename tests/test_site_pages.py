@@ -89,3 +89,10 @@ def test_later_fetches_correct_lines_but_drop_none(spark, tmp_path):
             (None, "Vô danh", "Luật", 15.0, 2021, 2, 456789)], key=repr)
     report = [json.loads(line) for f in os.listdir(f"{out}/year_report") if f.endswith(".json") for line in open(f"{out}/year_report/{f}")]
     assert sorted((r["year"], r["rows"]) for r in report) == [(2020, 0), (2021, 3)]
+
+
+def test_elements_stay_where_they_are(spark):
+    """Joins never send a table made of elements to every task, however small Spark takes it for."""
+    elements, pages = _site(spark, ("/diem-chuan-2023.html", None, 1, _table(["Trường", "Điểm"], ["Sao Biển", "20"])))
+    for rows in (Sp.extract_cutoff_tables(elements, pages), Sp.extract_yearly_sections(elements, pages), Sp.extract_positional_cutoffs(elements, pages)):
+        assert "BroadcastExchange" not in rows._jdf.queryExecution().executedPlan().toString()
