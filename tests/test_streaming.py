@@ -1,6 +1,9 @@
 """Streamed normalization across stops and replays. The scraped lines are made up for the test."""
 
+import time
+
 import pytest
+from pyspark.sql.streaming import StreamingQueryListener
 
 from admitlens.streaming.incremental import normalize_new_cutoffs
 
@@ -29,3 +32,34 @@ def test_each_fingerprint_is_normalized_once(spark, tmp_path):
     assert arrive(("g", "SBX", "Luật", "2024-07-01")) == [*first, ("f", "2024-07-02 00:00:00")]
     with pytest.raises(ValueError):
         normalize_new_cutoffs(spark, source, universities.schema, universities, table, str(tmp_path / "other"))
+
+
+def test_new_lines_are_read_once(spark, tmp_path):
+    """Two steps of a batch must not both go through the state store: at size one would wait for the other and fail."""
+    read = []
+
+    class Rows(StreamingQueryListener):
+        def onQueryStarted(self, event):
+            pass
+
+        def onQueryProgress(self, event):
+            read.append(event.progress.numInputRows)
+
+        def onQueryTerminated(self, event):
+            read.append(None)
+
+    universities = spark.createDataFrame([], "university_raw_id string, university_name_raw string, university_code_raw string, province_raw string")
+    frame = spark.createDataFrame([(str(i), "u", 2024, "SBX", f"Luật {i}", "A00", "21,5", None, None, "x", "2024-08-01") for i in range(5)], SCHEMA)
+    frame = frame.selectExpr("* except (t)", "cast(t as timestamp_ntz) crawled_at")
+    frame.coalesce(1).write.parquet(str(tmp_path / "source"))
+    listener = Rows()
+    spark.streams.addListener(listener)
+    try:
+        normalize_new_cutoffs(spark, str(tmp_path / "source"), frame.schema, universities, str(tmp_path / "table"), str(tmp_path / "checkpoint"))
+        for _ in range(100):
+            if None in read:
+                break
+            time.sleep(0.1)
+    finally:
+        spark.streams.removeListener(listener)
+    assert sum(n for n in read if n) == 5
