@@ -1,3 +1,6 @@
+import unicodedata
+
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from admitlens.operators import pages as Pg
@@ -155,3 +158,20 @@ def test_new_lines_are_stored_once(spark, tmp_path):
         got = scrape_and_store(spark, given, out).collect()
         assert len(got) == len(want) and {tuple(r)[1:] for r in got} == want
     assert spark.read.option("header", True).csv(f"{out}/export").count() == 2
+
+
+def test_elements_are_handed_on_in_small_batches():
+    page = "<table>" + "<tr><td>a</td><td>b</td></tr>" * 700 + "</table>"
+    pages = pa.RecordBatch.from_pydict({"page_id": list(range(10)), "html": [page, None] * 5})
+    sizes = [batch.num_rows for batch in Pg._element_parser()(iter([pages]))]
+    assert sum(sizes) == 7000 and max(sizes) <= Pg.BATCH_ELEMENTS
+
+
+def test_pages_being_updated_are_told_in_any_composition(spark):
+    words = ["Đang cập nhật", "ĐANG CẬP NHẬT", "đang ca\u0302\u0323p nha\u0323\u0302t", "đang <b>cập</b> nhật", "đang cập nhật\u0323", "đang cap nhật"]
+    rows = [(i, "/diem-chuan/sao-bien-SBX.html", 200, f"<html>{w}</html>") for i, w in enumerate(words)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, http_status int, html string")
+    got = {r.page_id: r.status for r in Pg.detail_page_status(pages).collect()}
+    plain = [unicodedata.normalize("NFC", w).lower() for w in words]
+    assert got == {i: "empty" if "đang cập nhật" in w else "schema_error" for i, w in enumerate(plain[:3])} | {
+        3: "schema_error", 4: "schema_error", 5: "schema_error"}
