@@ -96,3 +96,8 @@ def test_elements_stay_where_they_are(spark):
     elements, pages = _site(spark, ("/diem-chuan-2023.html", None, 1, _table(["Trường", "Điểm"], ["Sao Biển", "20"])))
     for rows in (Sp.extract_cutoff_tables(elements, pages), Sp.extract_yearly_sections(elements, pages), Sp.extract_positional_cutoffs(elements, pages)):
         assert "BroadcastExchange" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_pages_of_one_file_are_parsed_by_many_tasks(spark):
+    elements, _ = _site(spark, ("/diem-chuan-2023.html", None, 1, _table(["Trường", "Điểm"], ["Sao Biển", "20"])))
+    assert "Exchange hashpartitioning(page_id" in elements._jdf.queryExecution().executedPlan().toString()
